@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.functions.codec import decode_payload
 from sessionflow.operators import features as feat
-from sessionflow.operators.events import normalize_events
+from sessionflow.operators.events import normalize_events, valid_sessions
 from sessionflow.operators.quality import show_preview
 from sessionflow.operators.sessions import gap_sessions as gap_sessions_of
 from sessionflow.plans.inputs import EVENT_MESSAGES, EVENT_ROWS, table
@@ -29,30 +29,40 @@ def typed_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_events(table(spark, data_dir, EVENT_ROWS))
 
 
+def keyed_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed event lines that carry a session key.
+
+    The key test runs on the stored text, before typing, so that Parquet
+    skips the rejected rows at the scan; typing only turns an empty key into
+    NULL, so the result is the same as filtering the typed rows.
+    """
+    return normalize_events(valid_sessions(table(spark, data_dir, EVENT_ROWS)))
+
+
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per session key of the event lines."""
-    return feat.session_features(typed_event_rows(spark, data_dir))
+    return feat.session_features(keyed_event_rows(spark, data_dir))
 
 
 def session_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.session_event_counts(typed_event_rows(spark, data_dir))
+    return feat.session_event_counts(keyed_event_rows(spark, data_dir))
 
 
 def session_total_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.session_total_value(typed_event_rows(spark, data_dir))
+    return feat.session_total_value(keyed_event_rows(spark, data_dir))
 
 
 def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.session_duration_seconds(typed_event_rows(spark, data_dir))
+    return feat.session_duration_seconds(keyed_event_rows(spark, data_dir))
 
 
 def session_purchase_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.session_purchase_label(typed_event_rows(spark, data_dir))
+    return feat.session_purchase_label(keyed_event_rows(spark, data_dir))
 
 
 def pre_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session features over the events before each session's first purchase."""
-    return feat.pre_purchase_features(typed_event_rows(spark, data_dir))
+    return feat.pre_purchase_features(keyed_event_rows(spark, data_dir))
 
 
 def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +100,7 @@ def backfill_features_from_csv(
     spark: SparkSession, csv_paths: str | Sequence[str], features_path: str, fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:
     """Rebuild the feature table straight from event CSV files, read by header name."""
-    events = normalize_events(read_event_csv(spark, csv_paths))
+    events = normalize_events(valid_sessions(read_event_csv(spark, csv_paths)))
     return build_features_table(spark, events, features_path, fmt, preview_rows=0)
 
 
