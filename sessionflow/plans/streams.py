@@ -15,9 +15,9 @@ from sessionflow.functions.codec import decode_payload, encode_events
 from sessionflow.operators.events import normalize_events
 from sessionflow.plans.inputs import SCORING_REQUESTS, message_stream, table_stream
 from sessionflow.plans.sql_common import DECODED_MESSAGES
-from sessionflow.plans.training import ensure_model
+from sessionflow.plans.training import ensure_live_model, ensure_model
 from sessionflow.session import fresh_dir
-from sessionflow.sources.files import read_event_csv, read_table
+from sessionflow.sources.files import path_exists, read_event_csv, read_table
 from sessionflow.sources.messages import FILES, publish_messages, read_messages
 from sessionflow.sources.models import load_model
 from sessionflow.streaming.features import read_feature_changes, start_feature_stream
@@ -75,13 +75,15 @@ def score_request_stream(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def live_session_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Score open sessions from the event stream with the latest model.
+    """Score sessions in progress from the event stream.
 
-    Every micro-batch rescores the sessions it touched, from their running
+    The model is the latest one trained on pre-purchase features, whose
+    inputs, like a live session's, do not contain the purchase.  Every
+    micro-batch rescores the sessions it touched, from their running
     features; the result is each session's latest score.
     """
     base = root or fresh_dir(spark, data_dir, "live_scores")
-    model = load_model(spark, ensure_model(spark, data_dir))
+    model = load_model(spark, ensure_live_model(spark, data_dir))
     events = decode_payload(message_stream(spark, data_dir))
     run_until_idle(start_live_scoring(model, events, f"{base}/scores", f"{base}/_checkpoints/live"))
     return read_live_scores(spark, f"{base}/scores")
@@ -92,11 +94,17 @@ def publish_csv_events(spark: SparkSession, csv_paths: str | Sequence[str], topi
 
     The lines are read by header name and typed before encoding.
     """
-    bodies = encode_events(normalize_events(read_event_csv(spark, csv_paths)))
+    lines = read_event_csv(spark, csv_paths)
+    bodies = encode_events(normalize_events(lines))
+    before = read_table(spark, topic).count() if sink == FILES and path_exists(spark, topic) else 0
     publish_messages(bodies, topic, sink)
-    if sink == FILES:
-        return read_table(spark, topic).select("value")
-    return bodies
+    if sink != FILES:
+        return bodies
+    published = read_table(spark, topic)
+    sent, expected = published.count() - before, lines.count()
+    if sent != expected:
+        raise RuntimeError(f"published {sent} messages for {expected} lines")
+    return published.select("value")
 
 
 def replay_csv_to_events_raw(spark: SparkSession, csv_paths: str | Sequence[str], root: str) -> DataFrame:

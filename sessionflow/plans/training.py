@@ -13,6 +13,7 @@ from sessionflow.operators.metrics import roc_auc, roc_auc_table
 from sessionflow.operators.quality import ValidationError
 from sessionflow.operators.split import TEST, TRAIN, require_both_labels, split_label_gate as gate_of
 from sessionflow.operators.split import split_part, train_test_split as split_of
+from sessionflow.plans.features import pre_purchase_features as pre_purchase_of
 from sessionflow.plans.inputs import PREPARED_FEATURES, table
 from sessionflow.plans.sql_common import SPLIT_BUCKET
 from sessionflow.schemas import EXPERIMENT, FEATURE_COLUMNS, LABEL, MAX_DEPTH, NUM_TREES, SESSION_KEY
@@ -102,10 +103,14 @@ def train_and_evaluate(
 
     Returns the one-row run record and the saved version number.
     """
-    counts = require_both_labels(features)
-    train, test = split_of(features)
-    model = m.fit_forest(train, num_trees, max_depth)
-    auc = roc_auc(m.holdout_predictions(model, test), "raw_score")
+    features = features.persist()
+    try:
+        counts = require_both_labels(features)
+        train, test = split_of(features)
+        model = m.fit_forest(train, num_trees, max_depth)
+        auc = roc_auc(m.holdout_predictions(model, test), "raw_score")
+    finally:
+        features.unpersist()
     version = save_model(spark, model, models)
     run_id = uuid.uuid4().hex
     record = spark.createDataFrame(
@@ -136,6 +141,37 @@ def train_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return record
 
 
+def live_model_root(spark: SparkSession, data_dir: str) -> str:
+    """Model versions trained on pre-purchase features, for sessions still in progress."""
+    return f"{work_dir(spark, data_dir)}/live_models"
+
+
+def train_pre_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and evaluate the forest on features that exclude the purchase.
+
+    The features come from the events before each session's first purchase
+    in the event files, so the model learns to predict a purchase from what
+    is known before it, which is what scoring a live session needs.  Its
+    held-out ROC AUC is the honest measure of that prediction.
+    """
+    record, _ = train_and_evaluate(
+        spark,
+        pre_purchase_of(spark, data_dir),
+        live_model_root(spark, data_dir),
+        run_log(spark, data_dir),
+        experiment=f"{EXPERIMENT}_pre_purchase",
+    )
+    return record
+
+
+def ensure_live_model(spark: SparkSession, data_dir: str) -> str:
+    """The pre-purchase model root of a data folder, training a first version when it has none."""
+    root = live_model_root(spark, data_dir)
+    if latest_version(spark, root) is None:
+        train_pre_purchase_model(spark, data_dir)
+    return root
+
+
 def ensure_model(spark: SparkSession, data_dir: str) -> str:
     """The model root of a data folder, training a first version when it has none."""
     root = model_root(spark, data_dir)

@@ -7,11 +7,13 @@ Parquet and CSV are exercised in this repository's tests.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators.events import select_event_fields
+from sessionflow.session import shared_dir
 
 DEFAULT_FORMAT = "parquet"
 
@@ -72,12 +74,23 @@ def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
 def replace_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Replace a table with a result computed from that same table.
 
-    The result is first written as a reliable checkpoint (in the session's
-    checkpoint folder), which cuts its lineage to the old files; only then are
-    they replaced.
+    The result is first written as a staged table in the session's shared
+    checkpoint folder, which cuts its lineage to the old files; the table is
+    then replaced from the staged files, and the staged copy, made by this
+    call, is removed.  If the job dies during the replace, the staged copy
+    still holds the complete result.
     """
-    staged = df.checkpoint(eager=True)
-    overwrite_table(staged, path, fmt)
+    spark = df.sparkSession
+    staging = f"{shared_dir(spark)}/staging-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(staging)
+    overwrite_table(read_table(spark, staging, fmt), path, fmt)
+    _delete(spark, staging)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
