@@ -11,13 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sessionflow.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE"}
 
 # Reasons a message body cannot be decoded.
 REASON_NULL = "null"
@@ -40,21 +37,22 @@ def _text(value: Column) -> Column:
 
 
 def parse_payload(value: Column) -> Column:
-    """Struct of the seven fields plus the raw text of rejected bodies."""
-    return F.from_json(_text(value), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    """Struct of the seven fields; a field of the wrong type is NULL."""
+    return F.from_json(_text(value), EVENT_SCHEMA, _PARSE_OPTIONS)
 
 
 def payload_status(value: Column, parsed: Column) -> Column:
     """NULL when the body is a JSON object, else the reason it is not.
 
-    The parser marks a body as corrupt both when it is not JSON and when a
-    field has the wrong type; only the first kind lacks object keys, so the
-    key check runs for marked bodies alone.
+    A body that is not a JSON object parses to no field at all, so only
+    bodies whose seven fields all come back NULL need the stricter check
+    for object keys; every other body is decided by the single parse.
     """
     text = _text(value)
-    not_object = parsed.isNull() | (
-        parsed[_CORRUPT].isNotNull() & F.json_object_keys(text).isNull()
-    )
+    no_field = F.lit(True)
+    for f in EVENT_FIELDS:
+        no_field = no_field & parsed[f].isNull()
+    not_object = parsed.isNull() | (no_field & F.json_object_keys(text).isNull())
     return (
         F.when(value.isNull(), F.lit(REASON_NULL))
         .when(F.length(value) == 0, F.lit(REASON_EMPTY))
@@ -72,8 +70,12 @@ def decode_payload(df: DataFrame, column: str = "value", keep: tuple[str, ...] =
     parsed = parse_payload(value)
     staged = df.select(*keep, value.alias("_value"), parsed.alias("_payload"))
     ok = payload_status(F.col("_value"), F.col("_payload")).isNull()
-    fields = [F.when(ok, F.col("_payload")[f]).alias(f) for f in EVENT_FIELDS]
-    return staged.select(*keep, *fields)
+    event = F.struct(*[F.when(ok, F.col("_payload")[f]).alias(f) for f in EVENT_FIELDS])
+    # The fields leave through a one-row generator: Spark does not push a
+    # filter on generated columns below the generator, so a later filter on,
+    # say, the session key cannot copy the JSON parse into itself and parse
+    # each body again.
+    return staged.select(*keep, F.inline(F.array(event)))
 
 
 def undecodable(df: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
