@@ -10,6 +10,7 @@ from sessionflow.functions.parsing import event_seconds
 from sessionflow.operators import events as ev
 from sessionflow.plans.inputs import EVENT_MESSAGES, EVENT_ROWS, table
 from sessionflow.plans.sql_common import DECODED_MESSAGES, TYPED_EVENT_ROWS, ZONES, timed
+from sessionflow.schemas import EVENT_FIELDS
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,13 @@ def decode_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_payload(table(spark, data_dir, EVENT_MESSAGES), keep=("partition", "offset"))
 
 
+def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's bodies parsed into one struct column, then expanded into the event fields."""
+    messages = table(spark, data_dir, EVENT_MESSAGES)
+    payload = decode_payload(messages).select(F.struct(*EVENT_FIELDS).alias("payload"))
+    return ev.flatten_payload(payload, "payload")
+
+
 def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose body is not a JSON object, with the reason."""
     return undecodable(table(spark, data_dir, EVENT_MESSAGES), keep=("partition", "offset"))
@@ -110,3 +118,6 @@ SELECT "partition", "offset",
        CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 0 THEN 'empty' ELSE 'malformed' END AS reason
 FROM bodies
 WHERE value IS NULL OR octet_length(value) = 0 OR txt IS NULL OR NOT json_valid(txt) OR json_type(txt) <> 'OBJECT'"""
+
+FLATTEN_PAYLOAD_SQL = f"""WITH {DECODED_MESSAGES}
+SELECT event_time, event_type, product_id, category_id, user_id, user_session, price FROM decoded"""

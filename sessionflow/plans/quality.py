@@ -6,6 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import quality as q
 from sessionflow.plans.inputs import PREPARED_FEATURES, table
+from sessionflow.session import fresh_dir
+from sessionflow.sources.files import overwrite_table, read_table
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current feature table, as the training, validation and scoring jobs read it."""
+    return table(spark, data_dir, PREPARED_FEATURES)
+
+
+def table_overwrite_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the feature table twice to one path; the second write replaces the first."""
+    target = path or fresh_dir(spark, data_dir, "overwrite")
+    features = table(spark, data_dir, PREPARED_FEATURES)
+    overwrite_table(features, target)
+    overwrite_table(features, target)
+    return read_table(spark, target)
 
 
 def feature_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +53,7 @@ LABEL_DISTRIBUTION_SQL = "SELECT label, count(*) AS count FROM prepared_features
 VALIDATE_FEATURE_TABLE_SQL = "SELECT count(*) AS row_count, count(*) > 0 AS passed FROM prepared_features"
 
 FEATURE_PREVIEW_SQL = "SELECT * FROM prepared_features ORDER BY user_session LIMIT 5"
+
+TABLE_SCAN_SQL = "SELECT * FROM prepared_features"
+
+TABLE_OVERWRITE_SINK_SQL = "SELECT * FROM prepared_features"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.functions.codec import decode_payload, encode_events
 from sessionflow.operators.events import normalize_events
-from sessionflow.plans.inputs import SCORING_REQUESTS, message_stream, table_stream
+from sessionflow.plans.inputs import EVENT_ROWS, SCORING_REQUESTS, message_stream, table, table_stream
 from sessionflow.plans.sql_common import DECODED_MESSAGES
 from sessionflow.plans.training import ensure_live_model, ensure_model
 from sessionflow.session import fresh_dir
@@ -21,7 +21,7 @@ from sessionflow.sources.files import path_exists, read_event_csv, read_table
 from sessionflow.sources.messages import FILES, publish_messages, read_messages
 from sessionflow.sources.models import load_model
 from sessionflow.streaming.features import read_feature_changes, start_feature_stream
-from sessionflow.streaming.ingest import run_until_idle, start_ingest
+from sessionflow.streaming.ingest import run_until_idle, start_append, start_ingest
 from sessionflow.streaming.scoring import read_live_scores, start_live_scoring, start_request_scoring
 
 
@@ -38,6 +38,20 @@ def ingest_topic(
     return read_table(spark, events_path)
 
 
+def message_stream_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The topic read as a stream from its earliest message and landed unchanged by the append sink."""
+    base = root or fresh_dir(spark, data_dir, "messages")
+    run_until_idle(start_append(message_stream(spark, data_dir), f"{base}/messages", f"{base}/_checkpoints/messages"))
+    return read_table(spark, f"{base}/messages")
+
+
+def message_sink(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """Publish every typed event line as one unkeyed JSON message; return the topic's messages."""
+    target = topic or fresh_dir(spark, data_dir, "topic")
+    publish_messages(encode_events(normalize_events(table(spark, data_dir, EVENT_ROWS))), target)
+    return read_table(spark, target)
+
+
 def ingest_event_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the data folder's event topic into a raw events table, with a checkpoint."""
     base = root or fresh_dir(spark, data_dir, "ingest")
@@ -118,3 +132,5 @@ def replay_csv_to_events_raw(spark: SparkSession, csv_paths: str | Sequence[str]
 
 INGESTED_EVENTS_SQL = f"""WITH {DECODED_MESSAGES}
 SELECT event_time, event_type, product_id, category_id, user_id, user_session, price FROM decoded"""
+
+MESSAGE_STREAM_SOURCE_SQL = "SELECT * FROM event_messages"
