@@ -26,14 +26,19 @@ from sessionflow.streaming.scoring import read_live_scores, start_live_scoring,
 
 
 def ingest_topic(
-    spark: SparkSession, topic: str, events_path: str, checkpoint: str, source: str = FILES, **options: str
+    spark: SparkSession,
+    topic: str,
+    events_path: str,
+    checkpoint: str,
+    source: str = FILES,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """One ingest run: every message not yet committed lands in the events table once.
 
     The first run starts at the earliest message; a run with the same
     checkpoint resumes after the last committed batch.  Returns the table.
     """
-    messages = read_messages(spark, topic, source=source, streaming=True, **options)
+    messages = read_messages(spark, topic, source=source, streaming=True, options=options)
     run_until_idle(start_ingest(messages, events_path, checkpoint))
     return read_table(spark, events_path)
 

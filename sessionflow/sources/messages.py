@@ -9,6 +9,8 @@ on this repository's class path, so that form is passed through untested.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +32,16 @@ def read_messages(
     streaming: bool = False,
     starting_offsets: str = "earliest",
     max_files_per_trigger: int | None = None,
-    **options: str,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Messages of a topic, as a batch or as a stream.
 
     A stream starts at `starting_offsets` on its first run only; later runs
-    resume from the offsets stored in the query's checkpoint.
+    resume from the offsets stored in the query's checkpoint.  `options` go
+    to the reader unchanged, for example ``{"kafka.bootstrap.servers": ...}``
+    or ``{"maxOffsetsPerTrigger": ...}`` for Kafka.
     """
+    options = dict(options or {})
     if source == KAFKA:
         reader = spark.readStream if streaming else spark.read
         reader = reader.format("kafka").option("subscribe", path_or_topic).option("startingOffsets", starting_offsets)
@@ -60,8 +65,11 @@ def as_unkeyed_messages(bodies: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def publish_messages(bodies: DataFrame, path_or_topic: str, sink: str = FILES, **options: str) -> None:
+def publish_messages(
+    bodies: DataFrame, path_or_topic: str, sink: str = FILES, options: Mapping[str, str] | None = None
+) -> None:
     """Publish one unkeyed message per row of `bodies` (a binary `value` column)."""
+    options = dict(options or {})
     if sink == KAFKA:
         writer = as_unkeyed_messages(bodies, path_or_topic).drop("topic").write.format("kafka").option("topic", path_or_topic)
         for k, v in options.items():
