@@ -2,18 +2,32 @@
 
 A session is a maximal run of a user's events in which each event comes at
 most `gap_seconds` after the previous one (an event exactly one gap later
-still joins).  Spark's `session_window` does the merging.
-
-Skew: one crawler user can own a large share of all events.  Event times
-have whole-second precision, so the events are first reduced to one partial
-row per (user, second) in a shuffle that spreads a hot user over all tasks.
-The session merge then sees at most one row per second of a user's time span
-(about 5.3 million for two months), however many events the user has.
+still joins).
+
+Skew: one crawler user can own a large share of all events, so no step may
+gather a user's events in one task.  The batch plan is exact and splits every
+user's timeline:
+
+1. Events are reduced to one partial row per (user, event second), in a
+   shuffle keyed on both.
+2. Each user's timeline is cut into fixed chunks (one day by default).  Inside
+   a (user, chunk) group, at most one row per second, an event starts a
+   session when the gap to the previous event exceeds the limit.  For the
+   first event of a chunk, the previous event is the last one of the user's
+   previous chunk, taken from a per-(user, chunk) table with one row per
+   chunk.
+3. Each event's session start is the latest start at or before it in its
+   chunk or, failing that, the latest start of the user's earlier chunks,
+   carried over the same small per-chunk table.
+4. Metrics are aggregated per (user, session start), partially on the map
+   side, so a session spanning weeks is never gathered in one task.
+
+The streaming plan uses Spark's `session_window` with a watermark instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.parsing import event_instant
@@ -52,10 +66,52 @@ def per_second_partials(timed: DataFrame) -> DataFrame:
     )
 
 
-def merge_partials_into_sessions(partials: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Gap sessions from per-second partial rows."""
-    window = F.session_window("_ts", f"{int(gap_seconds)} seconds")
-    agg = partials.groupBy("user_id", window.alias("_session")).agg(
+CHUNK_SECONDS = 86400
+
+
+def merge_partials_into_sessions(
+    partials: DataFrame, gap_seconds: int = GAP_SECONDS, chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
+    """Gap sessions from per-second partial rows, split by user and time chunk."""
+    gap = F.lit(int(gap_seconds))
+    rows = partials.withColumn("_sec", F.unix_seconds("_ts")).withColumn(
+        "_chunk", F.floor(F.col("_sec") / F.lit(int(chunk_seconds)))
+    )
+    by_chunk = Window.partitionBy("user_id").orderBy("_chunk")
+    # One row per (user, chunk): bounded by the user's time span over the chunk width.
+    chunks = rows.groupBy("user_id", "_chunk").agg(F.max("_sec").alias("_last")).select(
+        "user_id", "_chunk", F.lag("_last").over(by_chunk).alias("_prev_last")
+    )
+    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("_sec")
+    prev = F.lag("_sec").over(in_chunk)
+    starts = rows.join(chunks, ["user_id", "_chunk"]).withColumn(
+        "_start",
+        F.when(
+            prev.isNull(),
+            F.col("_prev_last").isNull() | (F.col("_sec") - F.col("_prev_last") > gap),
+        ).otherwise(F.col("_sec") - prev > gap),
+    )
+    local = starts.withColumn(
+        "_local_start",
+        F.max(F.when(F.col("_start"), F.col("_sec"))).over(
+            in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    carried = (
+        local.groupBy("user_id", "_chunk")
+        .agg(F.max(F.when(F.col("_start"), F.col("_sec"))).alias("_chunk_start"))
+        .select(
+            "user_id",
+            "_chunk",
+            F.last("_chunk_start", ignorenulls=True)
+            .over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_carried"),
+        )
+    )
+    labelled = local.join(carried, ["user_id", "_chunk"]).withColumn(
+        "_session", F.coalesce("_local_start", "_carried")
+    )
+    agg = labelled.groupBy("user_id", "_session").agg(
         F.min("_ts").alias("session_start"),
         F.max("_ts").alias("session_end"),
         F.sum("_events").alias("events"),
@@ -81,10 +137,11 @@ def finish_gap_sessions(agg: DataFrame) -> DataFrame:
     )
 
 
-def gap_sessions(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def gap_sessions(events: DataFrame, gap_seconds: int = GAP_SECONDS, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Sessions per user split by inactivity gaps, with their metrics.
 
     Uses typed events with a user id and a valid time; the session key text
-    is ignored.  Repeated events count each time.
+    is ignored.  Repeated events count each time.  The chunk width only
+    changes how the work is split, never the result.
     """
-    return merge_partials_into_sessions(per_second_partials(timed_user_events(events)), gap_seconds)
+    return merge_partials_into_sessions(per_second_partials(timed_user_events(events)), gap_seconds, chunk_seconds)

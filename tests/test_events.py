@@ -9,7 +9,7 @@ from sessionflow.functions.codec import decode_payload, encode_events, undecodab
 from sessionflow.functions.parsing import event_seconds
 from sessionflow.operators.events import field_quality, normalize_events, quarantine_malformed, valid_sessions
 from sessionflow.schemas import EVENT_FIELDS, EVENT_SCHEMA
-from sessionflow.sources.files import read_event_csv, write_csv
+from sessionflow.sources.files import read_csv_lines, read_event_csv, write_csv
 
 # Header in another order than the event schema, with an extra column.
 CSV_TEXT = (
@@ -39,8 +39,6 @@ def test_csv_is_read_by_header_and_normalized(spark, csv_dir):
 
 
 def test_quoted_fields_read_back_whole(spark, csv_dir):
-    from sessionflow.sources.files import read_csv_lines
-
     extra = {r["user_session"]: r["extra"] for r in read_csv_lines(spark, csv_dir).collect()}
     assert extra["a"] == 'x, "y"'
 

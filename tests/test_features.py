@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sessionflow.operators import features as feat
 from sessionflow.operators.quality import ValidationError, label_distribution, preview, row_count, validate_features
 from sessionflow.schemas import FEATURE_SCHEMA
-from tests.rows import EXPECTED_FEATURES, events_df, feature_dict
+from tests.rows import EXPECTED_FEATURES, SESSION_CASES, events_df, feature_dict
 
 
 def test_session_features_edge_cases(spark):
@@ -54,8 +54,6 @@ def test_validation_counts_and_gate(spark):
 
 
 def test_empty_feature_table_fails_validation(spark):
-    from tests.rows import SESSION_CASES
-
     only_keyless = feat.session_features(events_df(spark, SESSION_CASES[-2:]))
     assert only_keyless.count() == 0
     assert row_count(only_keyless).first()["row_count"] == 0

@@ -34,8 +34,10 @@ def test_decode_parses_each_body_once(spark, sf001):
     assert "Exchange" not in plan
 
 
-def test_gap_sessions_pre_aggregate_before_merging(spark, sf001):
+def test_gap_sessions_never_order_a_whole_user(spark, sf001):
     plan = _optimized(feature_jobs.gap_sessions(spark, sf001))
-    assert "MergingSessions" in plan
-    assert plan.count("Exchange") == 2, plan
+    # Event rows are ordered only within (user, chunk); the one window keyed
+    # by the user alone runs over the per-chunk table.
+    assert "MergingSessions" not in plan
+    assert "partial_count" in plan and "_chunk" in plan
     assert os.path.isdir(sf001)

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+import pytest
 
 from sessionflow.functions.codec import decode_payload, encode_events
 from sessionflow.operators.features import session_features
@@ -97,6 +100,19 @@ def test_gap_sessions_match_brute_force(spark):
     assert got == brute_gap_sessions(GAP_EVENTS)
 
 
+@pytest.mark.parametrize("chunk", [60, 1000, 1801, 86400])
+def test_gap_sessions_do_not_depend_on_the_chunk_width(spark, chunk):
+    rng = random.Random(chunk)
+    events = []
+    for user in range(4):
+        t = rng.randint(0, 500)
+        for _ in range(40):
+            t += rng.choice([0, 1, 30, 600, 1799, 1800, 1801, 4000, 90000])
+            events.append((user, t, rng.choice(["view", "cart", "purchase"]), rng.choice([1.0, 2.5, None])))
+    got = _as_set(gap_sessions(_gap_df(spark, events), chunk_seconds=chunk))
+    assert got == brute_gap_sessions(events)
+
+
 def test_gap_sessions_with_a_hot_user(spark):
     events = [(9, i * 600, "view", 1.0) for i in range(300)] + [(9, 300 * 600 + 5000, "cart", 2.0)]
     events += [(u, 0, "view", 1.0) for u in range(20)]
