@@ -117,11 +117,12 @@ def pre_purchase_features(events: DataFrame) -> DataFrame:
     sees the purchase itself or anything after it, so a model trained on this
     table cannot read the label off its inputs.
 
-    Plan: a per-session aggregate finds the first timed purchase and the
-    label; it is joined back to the timed events (a shuffle join that AQE
-    turns into a broadcast when the per-session table is small, and whose
-    hot keys AQE splits otherwise); the kept events are then aggregated on
-    the same key, reusing the join's partitioning.
+    Plan: timed events are first reduced to one partial row per (session,
+    second), so a session holding a large share of all events is spread over
+    all tasks and then shrinks to at most one row per second of its span.  A
+    per-session aggregate finds the first timed purchase and the label; it is
+    joined to the partial rows on the session key, and the kept rows are
+    aggregated on the same key, reusing the join's partitioning.
     """
     valid = valid_sessions(events).select(
         SESSION_KEY, "event_type", "price", event_seconds("event_time").alias("_seconds")
@@ -131,14 +132,22 @@ def pre_purchase_features(events: DataFrame) -> DataFrame:
         F.min(F.when(is_purchase, F.col("_seconds"))).alias("_first_purchase"),
         purchase_label().alias("_label"),
     )
-    timed = valid.where(F.col("_seconds").isNotNull())
-    kept = timed.join(per_session, SESSION_KEY).where(
+    per_second = (
+        valid.where(F.col("_seconds").isNotNull())
+        .groupBy(SESSION_KEY, "_seconds")
+        .agg(
+            event_count(VIEW).alias("_views"),
+            event_count(CART).alias("_carts"),
+            session_value().alias("_value"),
+        )
+    )
+    kept = per_second.join(per_session, SESSION_KEY).where(
         F.col("_first_purchase").isNull() | (F.col("_seconds") < F.col("_first_purchase"))
     )
     agg = kept.groupBy(SESSION_KEY).agg(
-        event_count(VIEW).alias("view_count"),
-        event_count(CART).alias("cart_count"),
-        session_value().alias("total_session_value"),
+        F.sum("_views").alias("view_count"),
+        F.sum("_carts").alias("cart_count"),
+        F.sum("_value").alias("total_session_value"),
         session_duration(F.col("_seconds")).alias("session_duration_seconds"),
         F.max("_label").alias("label"),
     )
