@@ -247,3 +247,24 @@ o AS (
   SELECT *, coalesce(sum(n) OVER (PARTITION BY feature ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
   FROM c)
 SELECT feature, sum(p * (nb + n / 2.0)) / (sum(p) * sum(n)) AS roc_auc FROM o GROUP BY feature"""
+
+ROC_AUC_BINNED_SQL = """WITH s AS (
+  SELECT 'view_count' AS feature, CAST(view_count AS DOUBLE) AS score, label FROM prepared_features
+  UNION ALL SELECT 'cart_count', CAST(cart_count AS DOUBLE), label FROM prepared_features
+  UNION ALL SELECT 'total_session_value', CAST(total_session_value AS DOUBLE), label FROM prepared_features
+  UNION ALL SELECT 'session_duration_seconds', CAST(session_duration_seconds AS DOUBLE), label FROM prepared_features),
+c AS (
+  SELECT feature, score, CAST(count(*) FILTER (WHERE label = 1) AS DOUBLE) AS p,
+         CAST(count(*) FILTER (WHERE label = 0) AS DOUBLE) AS n
+  FROM s WHERE score IS NOT NULL GROUP BY feature, score),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY feature ORDER BY score) AS rnk,
+         count(*) OVER (PARTITION BY feature) // 1000 AS k
+  FROM c),
+runs AS (
+  SELECT feature, CASE WHEN k >= 2 THEN (rnk - 1) // k ELSE rnk END AS run, sum(p) AS p, sum(n) AS n
+  FROM r GROUP BY ALL),
+o AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY feature ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
+  FROM runs)
+SELECT feature, sum(p * (nb + n / 2.0)) / (sum(p) * sum(n)) AS roc_auc FROM o GROUP BY feature"""

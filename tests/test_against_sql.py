@@ -46,6 +46,7 @@ CASES = {
     "train_test_split": (training_jobs.train_test_split, training_jobs.TRAIN_TEST_SPLIT_SQL),
     "split_label_gate": (training_jobs.split_label_gate, training_jobs.SPLIT_LABEL_GATE_SQL),
     "feature_roc_auc": (training_jobs.feature_roc_auc, training_jobs.FEATURE_ROC_AUC_SQL),
+    "roc_auc_binned": (training_jobs.roc_auc_binned, training_jobs.ROC_AUC_BINNED_SQL),
     "table_scan": (quality_jobs.table_scan, quality_jobs.TABLE_SCAN_SQL),
     "table_overwrite_sink": (quality_jobs.table_overwrite_sink, quality_jobs.TABLE_OVERWRITE_SINK_SQL),
     "message_stream_source": (stream_jobs.message_stream_source, stream_jobs.MESSAGE_STREAM_SOURCE_SQL),
