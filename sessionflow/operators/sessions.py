@@ -35,17 +35,6 @@ from sessionflow.schemas import CART, PURCHASE, VIEW
 
 GAP_SECONDS = 1800
 
-GAP_SESSION_COLUMNS = (
-    "user_id",
-    "session_start",
-    "session_end",
-    "events",
-    "view_count",
-    "cart_count",
-    "total_value",
-    "label",
-)
-
 
 def timed_user_events(events: DataFrame) -> DataFrame:
     """Typed events with a user and a valid time, the time as a timestamp `_ts`."""

@@ -82,10 +82,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-SCORING_INPUT_SCHEMA = T.StructType(
-    [T.StructField(name, T.DoubleType(), True) for name in FEATURE_COLUMNS]
-)
-
 # Name under which training runs are recorded.
 EXPERIMENT = "ecommerce_purchase_prediction"
 

@@ -14,8 +14,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.schemas import MESSAGE_SCHEMA
-
 KAFKA = "kafka"
 FILES = "files"
 
@@ -81,5 +79,3 @@ def publish_messages(
     topic = path_or_topic.rstrip("/").rsplit("/", 1)[-1]
     as_unkeyed_messages(bodies, topic).write.mode("append").options(**options).parquet(path_or_topic)
 
-
-MESSAGE_COLUMNS = tuple(MESSAGE_SCHEMA.fieldNames())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sessionflow import cli
 from sessionflow.operators.features import session_features
 from sessionflow.plans.features import refresh_features
+from sessionflow.schemas import MESSAGE_SCHEMA
 from sessionflow.session import shared_dir
 from sessionflow.sources.files import overwrite_table, read_table, replace_table
 from sessionflow.sources.messages import publish_messages, read_messages
@@ -42,7 +43,7 @@ def test_file_topic_batch_and_stream_read_the_same_messages(spark, tmp_path):
     publish_messages(encode_events(events_df(spark)), topic)
     batch = read_messages(spark, topic)
     assert batch.count() == 20 and batch.where("key IS NOT NULL").count() == 0
-    assert set(batch.columns) >= {"key", "value", "topic"}
+    assert {"key", "value", "topic"} <= set(batch.columns) <= set(MESSAGE_SCHEMA.fieldNames())
     out = str(tmp_path / "out")
     q = read_messages(spark, topic, streaming=True).writeStream.format("parquet").option(
         "checkpointLocation", str(tmp_path / "ck")
