@@ -29,6 +29,7 @@ from sessionflow.operators.features import (
     session_value,
 )
 from sessionflow.schemas import CART, FEATURE_SCHEMA, SESSION_KEY, VIEW
+from sessionflow.sources.files import overwrite_table, read_table
 from sessionflow.streaming.ingest import AVAILABLE_NOW
 
 BATCH_COLUMN = "batch_id"
@@ -78,3 +79,14 @@ def read_feature_changes(spark: SparkSession, changes_path: str) -> DataFrame:
         F.max_by(F.struct(*cols), F.col(BATCH_COLUMN)).alias("_row")
     )
     return latest.select(SESSION_KEY, *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def compact_feature_changes(spark: SparkSession, changes_path: str, features_path: str) -> DataFrame:
+    """Write the current feature table from the change log as a plain snapshot table.
+
+    Run it periodically: readers can then read the snapshot, a table with one
+    row per session, instead of resolving the whole log.  It is one
+    aggregation on the session key, and the stream keeps running meanwhile.
+    """
+    overwrite_table(read_feature_changes(spark, changes_path), features_path)
+    return read_table(spark, features_path)

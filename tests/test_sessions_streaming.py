@@ -12,7 +12,7 @@ from sessionflow.plans.streams import ingest_topic
 from sessionflow.schemas import EVENT_SCHEMA
 from sessionflow.sources.files import read_table
 from sessionflow.sources.messages import publish_messages, read_messages
-from sessionflow.streaming.features import read_feature_changes, start_feature_stream
+from sessionflow.streaming.features import compact_feature_changes, read_feature_changes, start_feature_stream
 from sessionflow.streaming.ingest import run_until_idle
 from sessionflow.streaming.sessions import start_gap_sessions
 from tests.rows import events_df, feature_dict
@@ -149,6 +149,8 @@ def test_stream_features_equal_batch(spark, tmp_path):
     for _ in range(2):
         run_until_idle(start_feature_stream(decode_payload(read_messages(spark, topic, streaming=True)), changes, ck))
     assert feature_dict(read_feature_changes(spark, changes)) == feature_dict(session_features(events))
+    snapshot = compact_feature_changes(spark, changes, str(tmp_path / "features"))
+    assert feature_dict(snapshot) == feature_dict(session_features(events))
 
 
 def test_stream_gap_sessions_equal_batch_once_closed(spark, tmp_path):
