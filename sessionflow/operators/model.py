@@ -63,16 +63,15 @@ def training_input(train: DataFrame, partitions: int | None = None) -> DataFrame
     """Training rows in a fixed layout.
 
     A forest's bootstrap samples are drawn per partition, so the same rows in
-    a different layout give a different forest.  Hashing on the key into a
-    fixed number of partitions and sorting within them makes a fit repeatable.
+    a different layout give a different forest.  Hashing on the key and
+    sorting within partitions makes a fit repeatable.  Without an explicit
+    `partitions`, adaptive execution sizes the partitions from the data, so a
+    small table is not spread over hundreds of near-empty tasks that every
+    tree level would visit.
     """
-    spark = train.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        train.select(SESSION_KEY, *FEATURE_COLUMNS, F.col(LABEL).cast("double").alias(LABEL))
-        .repartition(n, SESSION_KEY)
-        .sortWithinPartitions(SESSION_KEY)
-    )
+    rows = train.select(SESSION_KEY, *FEATURE_COLUMNS, F.col(LABEL).cast("double").alias(LABEL))
+    spread = rows.repartition(partitions, SESSION_KEY) if partitions else rows.repartition(SESSION_KEY)
+    return spread.sortWithinPartitions(SESSION_KEY)
 
 
 def fit_forest(
@@ -186,7 +185,7 @@ def tune_forest(
     depths: tuple[int, ...] = (3, MAX_DEPTH),
     folds: int = 3,
     seed: int = FOREST_SEED,
-    parallelism: int = 2,
+    parallelism: int = 4,
 ):
     """Cross-validate a grid of tree counts and depths by mean held-out ROC AUC.
 
