@@ -65,6 +65,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job on the active or a new session, and write or show the result."""
     parser = argparse.ArgumentParser(prog="sessionflow", description="Run one sessionflow job over a data folder.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding the input tables, one Parquet table per name")

@@ -56,6 +56,7 @@ def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = F
 
 
 def purchase_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = FOREST_SEED) -> Pipeline:
+    """Assembler then forest, saved and loaded as one model."""
     return Pipeline(stages=[assembler(), forest(num_trees, max_depth, seed)])
 
 
@@ -86,6 +87,7 @@ def fit_forest(
 
 
 def forest_stage(model: PipelineModel) -> RandomForestClassificationModel:
+    """The fitted forest inside a purchase pipeline."""
     return model.stages[-1]
 
 

@@ -32,6 +32,7 @@ def split_part(key: Column | str = SESSION_KEY, seed: int = SPLIT_SEED, train_pe
 
 
 def with_part(df: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT) -> DataFrame:
+    """The rows with a `part` column, 'train' or 'test'."""
     return df.withColumn("part", split_part(SESSION_KEY, seed, train_percent))
 
 

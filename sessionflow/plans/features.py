@@ -26,6 +26,7 @@ from sessionflow.sources.files import (
 
 
 def typed_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All event lines of a data folder, typed."""
     return normalize_events(table(spark, data_dir, EVENT_ROWS))
 
 
@@ -45,18 +46,22 @@ def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and cart additions per session key of the event lines."""
     return feat.session_event_counts(keyed_event_rows(spark, data_dir))
 
 
 def session_total_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total price per session key, over events of every type."""
     return feat.session_total_value(keyed_event_rows(spark, data_dir))
 
 
 def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest minus earliest valid event time per session key, in seconds."""
     return feat.session_duration_seconds(keyed_event_rows(spark, data_dir))
 
 
 def session_purchase_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 for a session key with a purchase event, else 0."""
     return feat.session_purchase_label(keyed_event_rows(spark, data_dir))
 
 

@@ -20,6 +20,7 @@ PREPARED_FEATURES = "prepared_features"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A named table of a data folder, read as a batch."""
     return read_table(spark, table_path(data_dir, name))
 
 

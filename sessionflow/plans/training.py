@@ -37,6 +37,7 @@ def run_log(spark: SparkSession, data_dir: str) -> str:
 
 
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's prepared feature table."""
     return table(spark, data_dir, PREPARED_FEATURES)
 
 
