@@ -84,6 +84,69 @@ def session_features(events: DataFrame) -> DataFrame:
     return fill_missing(agg)
 
 
+# Mergeable per-session state: the features before the fill, with the
+# earliest and latest valid time kept apart so that durations can be merged.
+PARTIAL_COLUMNS = ("view_count", "cart_count", "price_sum", "first_seconds", "last_seconds", "label")
+
+
+def session_partials(events: DataFrame) -> DataFrame:
+    """Per-session state from which the features follow, and which merges.
+
+    The price sum keeps NULL (no price) and NaN (some price was NaN) as they
+    are, so that merging two states gives the state of all their events.
+    """
+    valid = valid_sessions(events).select(
+        SESSION_KEY, "event_type", "price", event_seconds("event_time").alias("_seconds")
+    )
+    return valid.groupBy(SESSION_KEY).agg(
+        event_count(VIEW).alias("view_count"),
+        event_count(CART).alias("cart_count"),
+        session_value().alias("price_sum"),
+        F.min("_seconds").alias("first_seconds"),
+        F.max("_seconds").alias("last_seconds"),
+        purchase_label().alias("label"),
+    )
+
+
+def merge_partials(current: DataFrame, arrival: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The state of each session over the events of both inputs (a full outer join on the key).
+
+    Both inputs have at most one row per session, so no key is ever heavy.
+    """
+    a, b = current.alias("a"), arrival.alias("b")
+
+    def both(c: str) -> tuple[Column, Column]:
+        return F.col(f"a.{c}"), F.col(f"b.{c}")
+
+    (av, bv), (ac, bc), (ap, bp) = both("view_count"), both("cart_count"), both("price_sum")
+    (af, bf), (al, bl), (ab, bb) = both("first_seconds"), both("last_seconds"), both("label")
+    return a.join(b, F.col(f"a.{SESSION_KEY}") == F.col(f"b.{SESSION_KEY}"), "full_outer").select(
+        F.coalesce(F.col(f"a.{SESSION_KEY}"), F.col(f"b.{SESSION_KEY}")).alias(SESSION_KEY),
+        (F.coalesce(av, F.lit(0)) + F.coalesce(bv, F.lit(0))).alias("view_count"),
+        (F.coalesce(ac, F.lit(0)) + F.coalesce(bc, F.lit(0))).alias("cart_count"),
+        F.coalesce(ap + bp, ap, bp).alias("price_sum"),
+        F.least(af, bf).alias("first_seconds"),
+        F.greatest(al, bl).alias("last_seconds"),
+        F.greatest(ab, bb).alias("label"),
+        *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in keep],
+    )
+
+
+def features_from_partials(partials: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Feature rows of per-session state, filled as the feature table requires."""
+    return fill_missing(
+        partials.select(
+            SESSION_KEY,
+            "view_count",
+            "cart_count",
+            F.col("price_sum").alias("total_session_value"),
+            (F.col("last_seconds") - F.col("first_seconds")).alias("session_duration_seconds"),
+            "label",
+            *keep,
+        )
+    )
+
+
 def session_event_counts(events: DataFrame) -> DataFrame:
     """View and cart counts per session key."""
     return valid_sessions(events).groupBy(SESSION_KEY).agg(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionflow.functions.codec import decode_payload
 from sessionflow.operators import features as feat
@@ -13,15 +15,16 @@ from sessionflow.operators.quality import show_preview
 from sessionflow.operators.sessions import gap_sessions as gap_sessions_of
 from sessionflow.plans.inputs import EVENT_MESSAGES, EVENT_ROWS, table
 from sessionflow.plans.sql_common import DECODED_MESSAGES, TYPED_EVENT_ROWS, ZONES, session_features_sql, timed
-from sessionflow.session import fresh_dir
+from sessionflow.schemas import SESSION_KEY
+from sessionflow.session import fresh_dir, shared_dir
 from sessionflow.sources.files import (
     DEFAULT_FORMAT,
     append_table,
+    delete_path,
     overwrite_table,
     path_exists,
     read_event_csv,
     read_table,
-    replace_table,
 )
 
 
@@ -121,28 +124,77 @@ def load_csv_events(
     return batch
 
 
+STATE_BUCKETS = 16
+BUCKET = "_bucket"
+
+
+def _bucketed(partials: DataFrame, buckets: int) -> DataFrame:
+    return partials.withColumn(BUCKET, F.pmod(F.xxhash64(SESSION_KEY), F.lit(int(buckets))).cast("int"))
+
+
+def _write_buckets(df: DataFrame, path: str, fmt: str, dynamic: bool) -> None:
+    writer = df.write.format(fmt).mode("overwrite").partitionBy(BUCKET)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.save(path)
+
+
+def state_path_of(features_path: str) -> str:
+    """Where the mergeable per-session state of a refreshed feature table lives."""
+    return f"{features_path.rstrip('/')}__state"
+
+
 def refresh_features(
     spark: SparkSession,
     events_path: str,
     features_path: str,
     arrival: DataFrame,
     fmt: str = DEFAULT_FORMAT,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Merge a new arrival of raw events into the feature table.
 
-    The arrival is appended to the raw events table; the sessions it touches
-    are rebuilt over all their events; other feature rows stay and new
-    sessions are inserted.  The merged table is checkpointed before it
-    replaces the old one, since it is computed from it.
+    The arrival is appended to the raw events table.  Beside the feature
+    table lies its mergeable per-session state, both stored in `buckets`
+    folders by a hash of the session key.  The arrival is reduced to its own
+    per-session state, merged into the buckets it touches (a full outer join
+    on the key), and only those buckets of the state and feature tables are
+    rewritten; other sessions stay, new ones are inserted, and the result
+    equals a full rebuild.  Choose `buckets` when the table is first built,
+    so that one bucket of state holds a few hundred megabytes.  The cost is that of the arrival and the touched
+    buckets, not of all events.  The merged buckets are staged in the shared
+    checkpoint folder before they replace the old ones, since they are
+    computed from them.  A first refresh, with no state yet, builds both
+    tables from the whole raw events table.
     """
-    append_table(arrival, events_path, fmt)
-    events = read_table(spark, events_path, fmt)
-    if path_exists(spark, features_path):
-        merged = feat.merge_features(read_table(spark, features_path, fmt), events, arrival)
-        replace_table(merged, features_path, fmt)
-    else:
-        overwrite_table(feat.session_features(events), features_path, fmt)
-    return read_table(spark, features_path, fmt)
+    state_path = state_path_of(features_path)
+    keep = (BUCKET,)
+    arrival = arrival.persist()
+    try:
+        append_table(arrival, events_path, fmt)
+        if not path_exists(spark, state_path):
+            state = _bucketed(feat.session_partials(read_table(spark, events_path, fmt)), buckets)
+            _write_buckets(state, state_path, fmt, dynamic=False)
+            features = feat.features_from_partials(read_table(spark, state_path, fmt), keep)
+            _write_buckets(features, features_path, fmt, dynamic=False)
+            return read_table(spark, features_path, fmt).drop(BUCKET)
+        # One row per session of the arrival, used twice below.
+        incoming = _bucketed(feat.session_partials(arrival), buckets).persist()
+        try:
+            # At most `buckets` values: the folders this arrival touches.
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            current = read_table(spark, state_path, fmt).where(F.col(BUCKET).isin(touched))
+            staging = f"{shared_dir(spark)}/staging-{uuid.uuid4().hex}"
+            _write_buckets(feat.merge_partials(current, incoming, keep), staging, fmt, dynamic=False)
+        finally:
+            incoming.unpersist()
+    finally:
+        arrival.unpersist()
+    staged = read_table(spark, staging, fmt)
+    _write_buckets(staged, state_path, fmt, dynamic=True)
+    _write_buckets(feat.features_from_partials(staged, keep), features_path, fmt, dynamic=True)
+    delete_path(spark, staging)
+    return read_table(spark, features_path, fmt).drop(BUCKET)
 
 
 # What the jobs above compute, restated in SQL over the input tables.

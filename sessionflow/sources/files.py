@@ -84,10 +84,11 @@ def replace_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     staging = f"{shared_dir(spark)}/staging-{uuid.uuid4().hex}"
     df.write.format(fmt).save(staging)
     overwrite_table(read_table(spark, staging, fmt), path, fmt)
-    _delete(spark, staging)
+    delete_path(spark, staging)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder the calling job made itself (a staging copy), on any file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from sessionflow import cli
-from sessionflow.operators.features import session_features
+from sessionflow.operators.features import features_from_partials, merge_partials, session_features, session_partials
 from sessionflow.plans.features import refresh_features
 from sessionflow.schemas import MESSAGE_SCHEMA
 from sessionflow.session import shared_dir
@@ -38,6 +38,29 @@ def test_refresh_builds_then_merges(spark, tmp_path):
     assert read_table(spark, events_path).count() == events.count()
 
 
+def test_refresh_in_three_arrivals_equals_a_rebuild(spark, tmp_path):
+    rows = events_df(spark).collect()
+    events_path, features_path = str(tmp_path / "events"), str(tmp_path / "features")
+    # Interleaved arrivals, so that sessions (with NaN prices, junk times and
+    # repeats among them) span several arrivals.
+    for i in range(3):
+        arrival = spark.createDataFrame(rows[i::3], events_df(spark).schema)
+        out = refresh_features(spark, events_path, features_path, arrival, buckets=4)
+    everything = events_df(spark)
+    assert out.columns == list(session_features(everything).columns)
+    assert out.count() == out.select("user_session").distinct().count()
+    assert feature_dict(out) == feature_dict(session_features(everything))
+
+
+def test_partials_merge_like_the_whole(spark):
+    events = events_df(spark)
+    rows = events.collect()
+    a = spark.createDataFrame(rows[:9], events.schema)
+    b = spark.createDataFrame(rows[9:], events.schema)
+    merged = merge_partials(session_partials(a), session_partials(b))
+    assert feature_dict(features_from_partials(merged)) == feature_dict(session_features(events))
+
+
 def test_file_topic_batch_and_stream_read_the_same_messages(spark, tmp_path):
     topic = str(tmp_path / "topic")
     publish_messages(encode_events(events_df(spark)), topic)
