@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.functions.codec import decode_payload, encode_events
 from sessionflow.operators.events import normalize_events
-from sessionflow.plans.inputs import EVENT_ROWS, SCORING_REQUESTS, message_stream, table, table_stream
+from sessionflow.plans.inputs import EVENT_MESSAGES, EVENT_ROWS, SCORING_REQUESTS, message_stream, table, table_stream
 from sessionflow.plans.sql_common import DECODED_MESSAGES
 from sessionflow.plans.training import ensure_live_model, ensure_model
-from sessionflow.session import fresh_dir
+from sessionflow.session import fresh_dir, state_partitions, state_partitions_for, table_path
 from sessionflow.sources.files import path_exists, read_event_csv, read_table
 from sessionflow.sources.messages import FILES, publish_messages, read_messages
 from sessionflow.sources.models import load_model
@@ -72,9 +72,12 @@ def stream_session_features(spark: SparkSession, data_dir: str, root: str | None
     """
     base = root or fresh_dir(spark, data_dir, "stream_features")
     changes, checkpoint = f"{base}/features_changes", f"{base}/_checkpoints/features"
+    parts = state_partitions_for(spark, table_path(data_dir, EVENT_MESSAGES))
     for _ in range(2):
         events = decode_payload(message_stream(spark, data_dir))
-        run_until_idle(start_feature_stream(events, changes, checkpoint))
+        with state_partitions(spark, parts):
+            query = start_feature_stream(events, changes, checkpoint)
+        run_until_idle(query)
     return read_feature_changes(spark, changes)
 
 
@@ -104,7 +107,9 @@ def live_session_scoring(spark: SparkSession, data_dir: str, root: str | None =
     base = root or fresh_dir(spark, data_dir, "live_scores")
     model = load_model(spark, ensure_live_model(spark, data_dir))
     events = decode_payload(message_stream(spark, data_dir))
-    run_until_idle(start_live_scoring(model, events, f"{base}/scores", f"{base}/_checkpoints/live"))
+    with state_partitions(spark, state_partitions_for(spark, table_path(data_dir, EVENT_MESSAGES))):
+        query = start_live_scoring(model, events, f"{base}/scores", f"{base}/_checkpoints/live")
+    run_until_idle(query)
     return read_live_scores(spark, f"{base}/scores")
 
 

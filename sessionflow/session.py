@@ -95,3 +95,48 @@ def fresh_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named input table in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a path (or matching a pattern)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(hpath) or []
+    return int(sum(fs.getContentSummary(st.getPath()).getLength() for st in statuses))
+
+
+def state_partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 64 << 20) -> int:
+    """State partitions for a stateful stream over the input at `path`.
+
+    A stateful query fixes its number of state partitions on its first run,
+    and adaptive execution does not resize them, so they are sized from the
+    input: one per `bytes_per_partition`, at most the session's shuffle
+    partitions.
+    """
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = -(-input_bytes(spark, path) // bytes_per_partition)
+    return max(1, min(ceiling, wanted))
+
+
+class state_partitions:
+    """Context manager: start stateful queries with `n` state partitions.
+
+    A streaming query copies the session's settings when it starts, so the
+    setting is restored as soon as the block ends; running queries keep the
+    number they started with, and restarts take it from their checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, n: int | None):
+        self.spark, self.n, self.before = spark, n, None
+
+    def __enter__(self):
+        if self.n:
+            self.before = self.spark.conf.get("spark.sql.shuffle.partitions")
+            self.spark.conf.set("spark.sql.shuffle.partitions", str(int(self.n)))
+        return self
+
+    def __exit__(self, *exc):
+        if self.before is not None:
+            self.spark.conf.set("spark.sql.shuffle.partitions", self.before)
+        return False
