@@ -3,7 +3,7 @@
 `encode_events` is the producer side: one UTF-8 JSON object per event, null
 fields kept.  `decode_payload` is the consumer side: it parses a body once
 against the event schema.  A field of the wrong JSON type becomes NULL while
-the other fields survive; a body that is NULL, empty, not UTF-8, not JSON or
+the other fields survive (a number sent for a text field gives its digits); a body that is NULL, empty, not UTF-8, not JSON or
 not a JSON object becomes an all-NULL event.
 """
 
@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sessionflow.schemas import EVENT_FIELDS, EVENT_SCHEMA
+from sessionflow.schemas import EVENT_FIELDS, EVENT_SCHEMA, TEXT_FIELDS
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE"}
 
@@ -61,6 +62,26 @@ def payload_status(value: Column, parsed: Column) -> Column:
     )
 
 
+def _token_is_not_text(text: Column, field: str) -> Column:
+    """True when the field's JSON value is a boolean, object or array."""
+    as_bool = F.from_json(text, T.StructType([T.StructField(field, T.BooleanType())]))[field]
+    as_map = F.from_json(text, T.StructType([T.StructField(field, T.MapType(T.StringType(), T.StringType()))]))[field]
+    as_list = F.from_json(text, T.StructType([T.StructField(field, T.ArrayType(T.StringType()))]))[field]
+    return as_bool.isNotNull() | as_map.isNotNull() | as_list.isNotNull()
+
+
+def _text_field(text: Column, parsed: Column, field: str) -> Column:
+    """A text field: JSON strings as they are, numbers as their digits, other types NULL.
+
+    Spark's reader gives the JSON text of any value for a text field.  Only a
+    value that reads like a boolean, object or array is parsed again to tell
+    whether the sender wrote it as a string; other values need no second parse.
+    """
+    raw = parsed[field]
+    looks_typed = raw.isin("true", "false") | raw.startswith("{") | raw.startswith("[")
+    return F.when(~looks_typed, raw).when(~_token_is_not_text(text, field), raw)
+
+
 def decode_payload(df: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """The seven typed event fields of each message, after any kept columns.
 
@@ -70,7 +91,11 @@ def decode_payload(df: DataFrame, column: str = "value", keep: tuple[str, ...] =
     parsed = parse_payload(value)
     staged = df.select(*keep, value.alias("_value"), parsed.alias("_payload"))
     ok = payload_status(F.col("_value"), F.col("_payload")).isNull()
-    event = F.struct(*[F.when(ok, F.col("_payload")[f]).alias(f) for f in EVENT_FIELDS])
+    text = _text(F.col("_value"))
+    fields = {
+        f: _text_field(text, F.col("_payload"), f) if f in TEXT_FIELDS else F.col("_payload")[f] for f in EVENT_FIELDS
+    }
+    event = F.struct(*[F.when(ok, fields[f]).alias(f) for f in EVENT_FIELDS])
     # The fields leave through a one-row generator: Spark does not push a
     # filter on generated columns below the generator, so a later filter on,
     # say, the session key cannot copy the JSON parse into itself and parse

@@ -45,8 +45,9 @@ def timed(source: str, name: str = "timed") -> str:
 
 def _text_field(name: str) -> str:
     return (
-        f"CASE json_type(j, '$.{name}') WHEN 'VARCHAR' THEN j ->> '$.{name}' WHEN 'NULL' THEN NULL "
-        f"ELSE CAST(json_extract(j, '$.{name}') AS VARCHAR) END AS {name}"
+        f"CASE WHEN json_type(j, '$.{name}') = 'VARCHAR' THEN j ->> '$.{name}' "
+        f"WHEN json_type(j, '$.{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"THEN CAST(json_extract(j, '$.{name}') AS VARCHAR) END AS {name}"
     )
 
 

@@ -110,6 +110,8 @@ BODIES = [
     b'{"user_session":"\\u00e9t\\u00e9"}',
     '{"user_session":"été"}'.encode("utf-8"),
     b'{"user_session":"a","event_time":"t"',
+    b'{"user_session":"true","event_type":true,"category_id":{"x":1},"event_time":[1],"price":1.5}',
+    b'{"user_session":"{not json","event_type":"[x","category_id":1250}',
 ]
 
 
@@ -124,6 +126,10 @@ def test_decode_cases(spark):
     for i in (4, 5, 6, 7, 8, 11):
         assert all(rows[i][f] is None for f in EVENT_FIELDS), i
     assert rows[9]["user_session"] == rows[10]["user_session"] == "été"
+    # A string that reads like another type stays; a boolean, object or array is NULL.
+    assert (rows[12]["user_session"], rows[12]["event_type"], rows[12]["category_id"], rows[12]["event_time"]) == ("true", None, None, None)
+    assert rows[12]["price"] == 1.5
+    assert (rows[13]["user_session"], rows[13]["event_type"], rows[13]["category_id"]) == ("{not json", "[x", "1250")
     reasons = {r["offset"]: r["reason"] for r in undecodable(df, keep=("offset",)).collect()}
     assert reasons == {4: "malformed", 6: "empty", 7: "null", 8: "malformed", 11: "malformed"}
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+from sessionflow.operators.events import valid_sessions
 from sessionflow.plans import events as event_jobs
 from sessionflow.plans import features as feature_jobs
 from sessionflow.plans import quality as quality_jobs
+from sessionflow.plans.features import decoded_messages
 
 
 def _optimized(df) -> str:
@@ -30,10 +32,18 @@ def test_preview_is_a_top_k(spark, sf001):
 
 def test_decode_parses_each_body_once(spark, sf001):
     plan = _optimized(event_jobs.decode_events_json(spark, sf001))
-    assert plan.count("from_json") == 1, plan
+    # One parse against the whole event schema; the other parses are lazy
+    # checks for values that read like booleans, objects or arrays.
+    assert plan.count("StructField(price,DoubleType,true), (mode,PERMISSIVE)") == 1, plan
     assert "Exchange" not in plan
 
 
+def test_filters_on_decoded_fields_stay_above_the_parse(spark, sf001):
+    plan = _optimized(valid_sessions(decoded_messages(spark, sf001)))
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-*()0123456789").startswith("Filter")]
+    assert filters and all("from_json" not in line for line in filters), plan
+
+
 def test_gap_sessions_never_order_a_whole_user(spark, sf001):
     plan = _optimized(feature_jobs.gap_sessions(spark, sf001))
     # Event rows are ordered only within (user, chunk); the one window keyed
