@@ -105,11 +105,14 @@ def live_session_scoring(spark: SparkSession, data_dir: str, root: str | None =
     features; the result is each session's latest score.
     """
     base = root or fresh_dir(spark, data_dir, "live_scores")
-    model = load_model(spark, ensure_live_model(spark, data_dir))
-    events = decode_payload(message_stream(spark, data_dir))
-    with state_partitions(spark, state_partitions_for(spark, table_path(data_dir, EVENT_MESSAGES))):
-        query = start_live_scoring(model, events, f"{base}/scores", f"{base}/_checkpoints/live")
-    run_until_idle(query)
+    parts = state_partitions_for(spark, table_path(data_dir, EVENT_MESSAGES))
+    # Started twice with one checkpoint: the restart resumes and rescores nothing.
+    for _ in range(2):
+        model = load_model(spark, ensure_live_model(spark, data_dir))
+        events = decode_payload(message_stream(spark, data_dir))
+        with state_partitions(spark, parts):
+            query = start_live_scoring(model, events, f"{base}/scores", f"{base}/_checkpoints/live")
+        run_until_idle(query)
     return read_live_scores(spark, f"{base}/scores")
 
 
