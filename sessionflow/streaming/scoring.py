@@ -8,14 +8,15 @@ twice.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sessionflow.functions.parsing import event_seconds
+from sessionflow.functions.parsing import event_instant
 from sessionflow.operators.events import valid_sessions
-from sessionflow.operators.features import event_count
 from sessionflow.operators.model import class_one, score_requests
 from sessionflow.schemas import CART, FEATURE_COLUMNS, PURCHASE, SESSION_KEY, VIEW
 from sessionflow.sources.files import DEFAULT_FORMAT
@@ -36,25 +37,96 @@ def start_request_scoring(
     return start_append(score_requests(model, requests), path, checkpoint, fmt, trigger)
 
 
-def live_session_state(events: DataFrame) -> DataFrame:
-    """Per-session running features of a stream of typed events.
+LIVE_OUTPUT = (
+    "user_session string, view_count bigint, cart_count bigint, total_session_value double, "
+    "session_duration_seconds bigint, purchased int, last_event_seconds bigint"
+)
+LIVE_STATE = (
+    "view_count long, cart_count long, price_sum double, has_price boolean, has_nan boolean, "
+    "first_seconds long, last_seconds long, purchased int, last_event_seconds long"
+)
+INACTIVITY_SECONDS = 1800
+LIVE_WATERMARK = "3 days"
 
-    Purchase events add to no feature: they only mark the session as already
-    purchased, so an open session is described by what is known before a
-    purchase.
+
+def _live_flags(events: DataFrame) -> DataFrame:
+    """Per-event flags for the live state, computed in Spark.
+
+    In pandas a NULL and a NaN price look alike, so the price is split here
+    into a valid part and a NaN flag; purchase events add to no feature.
     """
-    is_purchase = F.col("event_type") == F.lit(PURCHASE)
+    et = F.col("event_type")
+    buy = et == F.lit(PURCHASE)
+    price = F.col("price")
     valid = valid_sessions(events).select(
-        SESSION_KEY, "event_type", "price", event_seconds("event_time").alias("_seconds"), is_purchase.alias("_buy")
+        SESSION_KEY,
+        (et == F.lit(VIEW)).cast("int").alias("_view"),
+        (et == F.lit(CART)).cast("int").alias("_cart"),
+        F.coalesce(buy, F.lit(False)).alias("_buy"),
+        F.when(~F.coalesce(buy, F.lit(False)) & price.isNotNull() & ~F.isnan(price), price).alias("_price"),
+        (~F.coalesce(buy, F.lit(False)) & F.coalesce(F.isnan(price), F.lit(False))).alias("_nan"),
+        event_instant("event_time").alias("_ts"),
     )
-    seconds = F.when(~F.col("_buy"), F.col("_seconds"))
-    return valid.groupBy(SESSION_KEY).agg(
-        event_count(VIEW).alias("view_count"),
-        event_count(CART).alias("cart_count"),
-        F.sum(F.when(~F.col("_buy"), F.col("price"))).alias("total_session_value"),
-        (F.max(seconds) - F.min(seconds)).alias("session_duration_seconds"),
-        F.max(F.col("_buy").cast("int")).alias("purchased"),
-        F.max("_seconds").alias("last_event_seconds"),
+    return valid.where(F.col("_ts").isNotNull()).withColumn("_seconds", F.unix_seconds("_ts"))
+
+
+def _advance_live_state(key, batches, state):
+    """Fold a session's new events into its state; drop the state once the session is idle."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    if state.exists:
+        views, carts, psum, has_price, has_nan, first, last, purchased, last_any = state.get
+    else:
+        views, carts, psum, has_price, has_nan, first, last, purchased, last_any = 0, 0, 0.0, False, False, None, None, 0, None
+    for pdf in batches:
+        views += int(pdf["_view"].fillna(0).sum())
+        carts += int(pdf["_cart"].fillna(0).sum())
+        prices = pdf["_price"].dropna()
+        psum += float(prices.sum())
+        has_price = has_price or len(prices) > 0
+        has_nan = has_nan or bool(pdf["_nan"].any())
+        purchased = max(purchased, int(pdf["_buy"].any()))
+        browse = pdf.loc[~pdf["_buy"], "_seconds"]
+        if len(browse):
+            first = int(browse.min()) if first is None else min(first, int(browse.min()))
+            last = int(browse.max()) if last is None else max(last, int(browse.max()))
+        newest = int(pdf["_seconds"].max())
+        last_any = newest if last_any is None else max(last_any, newest)
+    state.update((views, carts, psum, has_price, has_nan, first, last, purchased, last_any))
+    timeout_ms = (last_any + INACTIVITY_SECONDS) * 1000
+    state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs() + 1))
+    total = 0.0 if has_nan or not has_price else psum
+    duration = 0 if first is None else last - first
+    yield pd.DataFrame(
+        [
+            {
+                "user_session": key[0],
+                "view_count": views,
+                "cart_count": carts,
+                "total_session_value": total,
+                "session_duration_seconds": duration,
+                "purchased": purchased,
+                "last_event_seconds": last_any,
+            }
+        ]
+    )
+
+
+def live_session_state(events: DataFrame, watermark: str = LIVE_WATERMARK) -> DataFrame:
+    """Running features of the sessions in a stream of typed events, with bounded state.
+
+    One state row per session holds its counts, price sum, first and last
+    browsing time and whether it has purchased; purchase events add to no
+    feature, so an open session is described by what is known before a
+    purchase.  A session's state is dropped once the event-time watermark
+    passes its last event plus 30 minutes of inactivity, so the state holds
+    the sessions in progress, not every session ever seen.  Events without a
+    valid time are left out.
+    """
+    flags = _live_flags(events).withWatermark("_ts", watermark)
+    return flags.groupBy(SESSION_KEY).applyInPandasWithState(
+        _advance_live_state, LIVE_OUTPUT, LIVE_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -62,12 +134,7 @@ def _score_live(model: PipelineModel, path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         filled = batch.select(
             SESSION_KEY,
-            F.col("view_count").cast("double").alias("view_count"),
-            F.col("cart_count").cast("double").alias("cart_count"),
-            F.coalesce(F.nanvl("total_session_value", F.lit(None).cast("double")), F.lit(0.0)).alias(
-                "total_session_value"
-            ),
-            F.coalesce("session_duration_seconds", F.lit(0)).cast("double").alias("session_duration_seconds"),
+            *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS],
             (F.col("purchased") == 1).alias("purchased"),
             "last_event_seconds",
         )

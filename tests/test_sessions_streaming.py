@@ -14,6 +14,7 @@ from sessionflow.sources.files import read_table
 from sessionflow.sources.messages import publish_messages, read_messages
 from sessionflow.streaming.features import compact_feature_changes, read_feature_changes, start_feature_stream
 from sessionflow.streaming.ingest import run_until_idle
+from sessionflow.streaming.scoring import live_session_state
 from sessionflow.streaming.sessions import start_gap_sessions
 from tests.rows import events_df, feature_dict
 
@@ -166,3 +167,41 @@ def test_stream_gap_sessions_equal_batch_once_closed(spark, tmp_path):
     got = _as_set(read_table(spark, out))
     assert got == brute_gap_sessions(GAP_EVENTS)
     assert not any(r[0] == 99 for r in got)
+
+
+def test_live_state_keeps_open_sessions_only(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    first = [
+        (_t(0), "view", None, None, 1, "A", 2.0),
+        (_t(60), "cart", None, None, 1, "A", float("nan")),
+        (_t(100), "purchase", None, None, 2, "B", 50.0),
+        (_t(160), "view", None, None, 2, "B", 1.5),
+        ("junk", "view", None, None, 2, "B", 9.0),
+    ]
+    _publish(spark, spark.createDataFrame(first, EVENT_SCHEMA), topic)
+    seen = {}
+
+    def collect(batch, _):
+        for r in batch.collect():
+            seen[r["user_session"]] = (
+                r["view_count"], r["cart_count"], r["total_session_value"], r["session_duration_seconds"], r["purchased"]
+            )
+
+    def run():
+        stream = decode_payload(read_messages(spark, topic, streaming=True))
+        q = (
+            live_session_state(stream).writeStream.outputMode("update").foreachBatch(collect)
+            .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+        )
+        run_until_idle(q)
+        return q
+
+    run()
+    # A's NaN price makes its total 0; B's purchase adds nothing but the flag; the junk time is left out.
+    assert seen == {"A": (1, 1, 0.0, 60, 0), "B": (1, 0, 1.5, 0, 1)}
+    # Ten days later another session arrives: the watermark passes A and B, whose state is dropped.
+    _publish(spark, spark.createDataFrame([(_t(10 * 86400), "view", None, None, 3, "C", 1.0)], EVENT_SCHEMA), topic)
+    q = run()
+    assert seen["C"] == (1, 0, 1.0, 0, 0)
+    rows_in_state = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]]
+    assert rows_in_state and rows_in_state[-1] == 1
