@@ -1,7 +1,7 @@
 """Command line: run one job over a data folder and write or show its result.
 
-    spark-submit sessionflow/cli.py session_features /data/shop --out /lake/features
-    python -m sessionflow.cli validate_feature_table /data/shop
+    python -m sessionflow session_features /data/shop --out /lake/features
+    spark-submit --py-files sessionflow.zip sessionflow/cli.py validate_feature_table /data/shop
 
 Without ``--out`` the first rows are shown.  On a cluster, set
 ``spark.checkpoint.dir`` to a shared folder; the jobs keep their state there.
