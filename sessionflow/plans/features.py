@@ -16,7 +16,7 @@ from sessionflow.operators.sessions import gap_sessions as gap_sessions_of
 from sessionflow.plans.inputs import EVENT_MESSAGES, EVENT_ROWS, table
 from sessionflow.plans.sql_common import DECODED_MESSAGES, TYPED_EVENT_ROWS, ZONES, session_features_sql, timed
 from sessionflow.schemas import SESSION_KEY
-from sessionflow.session import fresh_dir, shared_dir
+from sessionflow.session import fresh_dir, input_bytes, shared_dir
 from sessionflow.sources.files import (
     DEFAULT_FORMAT,
     append_table,
@@ -124,8 +124,17 @@ def load_csv_events(
     return batch
 
 
-STATE_BUCKETS = 16
 BUCKET = "_bucket"
+# State buckets are chosen when the state is first built: one per this many
+# bytes of raw events, at most MAX_STATE_BUCKETS.
+BYTES_PER_BUCKET = 1 << 30
+MAX_STATE_BUCKETS = 4096
+
+
+def choose_buckets(spark: SparkSession, events_path: str) -> int:
+    """Bucket count for a new feature state, from the size of the raw events table."""
+    size = input_bytes(spark, events_path)
+    return max(1, min(MAX_STATE_BUCKETS, -(-size // BYTES_PER_BUCKET)))
 
 
 def _bucketed(partials: DataFrame, buckets: int) -> DataFrame:
@@ -150,7 +159,7 @@ def refresh_features(
     features_path: str,
     arrival: DataFrame,
     fmt: str = DEFAULT_FORMAT,
-    buckets: int = STATE_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge a new arrival of raw events into the feature table.
 
@@ -160,24 +169,29 @@ def refresh_features(
     per-session state, merged into the buckets it touches (a full outer join
     on the key), and only those buckets of the state and feature tables are
     rewritten; other sessions stay, new ones are inserted, and the result
-    equals a full rebuild.  Choose `buckets` when the table is first built,
-    so that one bucket of state holds a few hundred megabytes.  The cost is that of the arrival and the touched
+    equals a full rebuild.  The bucket count is fixed when the state is first
+    built: `buckets`, or one per gigabyte of raw events; it is kept beside
+    the state and reused by every later refresh.  The cost is that of the arrival and the touched
     buckets, not of all events.  The merged buckets are staged in the shared
     checkpoint folder before they replace the old ones, since they are
     computed from them.  A first refresh, with no state yet, builds both
     tables from the whole raw events table.
     """
     state_path = state_path_of(features_path)
+    buckets_path = f"{state_path}_buckets"
     keep = (BUCKET,)
     arrival = arrival.persist()
     try:
         append_table(arrival, events_path, fmt)
         if not path_exists(spark, state_path):
+            buckets = buckets or choose_buckets(spark, events_path)
+            spark.createDataFrame([(int(buckets),)], "buckets int").write.mode("overwrite").parquet(buckets_path)
             state = _bucketed(feat.session_partials(read_table(spark, events_path, fmt)), buckets)
             _write_buckets(state, state_path, fmt, dynamic=False)
             features = feat.features_from_partials(read_table(spark, state_path, fmt), keep)
             _write_buckets(features, features_path, fmt, dynamic=False)
             return read_table(spark, features_path, fmt).drop(BUCKET)
+        buckets = read_table(spark, buckets_path).first()["buckets"]
         # One row per session of the arrival, used twice below.
         incoming = _bucketed(feat.session_partials(arrival), buckets).persist()
         try:
