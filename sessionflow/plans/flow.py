@@ -8,12 +8,10 @@ error before any model is trained or saved.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sessionflow.operators.quality import validate_features
+from sessionflow.operators.quality import require_rows
 from sessionflow.plans.features import build_features_table, decoded_messages
 from sessionflow.plans.training import train_and_evaluate
-from sessionflow.schemas import LABEL
 from sessionflow.session import fresh_dir
 
 FLOW_COLUMNS = (
@@ -31,17 +29,16 @@ def run_batch(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
     features_path = f"{root}/features_prepared"
     features = build_features_table(spark, events, features_path, preview_rows=5).persist()
     try:
-        validate_features(features)
+        per_label = require_rows(features)
         record, version = train_and_evaluate(spark, features, f"{root}/models", f"{root}/runs")
-        counts = features.agg(F.count(F.lit(1)), F.count_if(F.col(LABEL) == 1)).first()
     finally:
         features.unpersist()
     run = record.first()
     return spark.createDataFrame(
         [
             (
-                int(counts[0]),
-                int(counts[1] or 0),
+                int(sum(per_label.values())),
+                int(per_label.get(1, 0)),
                 True,
                 run["num_trees"],
                 run["max_depth"],
