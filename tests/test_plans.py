@@ -51,3 +51,26 @@ def test_gap_sessions_never_order_a_whole_user(spark, sf001):
     assert "MergingSessions" not in plan
     assert "partial_count" in plan and "_chunk" in plan
     assert os.path.isdir(sf001)
+
+
+BATCH_JOBS = [
+    event_jobs.normalize_events,
+    event_jobs.parse_event_time,
+    event_jobs.event_field_quality,
+    event_jobs.quarantine_malformed_events,
+    event_jobs.encode_events_json,
+    event_jobs.decode_events_json,
+    event_jobs.undecodable_messages,
+    feature_jobs.session_features,
+    feature_jobs.pre_purchase_features,
+    feature_jobs.gap_sessions,
+    quality_jobs.label_distribution,
+    quality_jobs.feature_preview,
+]
+
+
+def test_no_batch_job_evaluates_python(spark, sf001):
+    for job in BATCH_JOBS:
+        plan = _optimized(job(spark, sf001))
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert python_node not in plan, (job.__name__, python_node)
