@@ -34,14 +34,24 @@ def stream_glob(data_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch of a file stream: a first run over a large backlog
+# is read in several bounded batches instead of one (an availableNow run
+# still reads everything).
+FILES_PER_TRIGGER = 1000
+
+
+def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The event topic of a data folder as a stream, from its earliest message."""
     return read_messages(
         spark, stream_glob(data_dir, EVENT_MESSAGES), streaming=True, max_files_per_trigger=max_files_per_trigger
     )
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Any table of a data folder read as a file stream."""
     schema = table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).parquet(stream_glob(data_dir, name))
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .parquet(stream_glob(data_dir, name))
+    )
