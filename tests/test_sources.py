@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from sessionflow import cli
 from sessionflow.operators.features import features_from_partials, merge_partials, session_features, session_partials
-from sessionflow.plans.features import refresh_features
+from sessionflow.plans.features import choose_buckets, refresh_features
 from sessionflow.schemas import MESSAGE_SCHEMA
-from sessionflow.session import shared_dir
+from sessionflow.session import shared_dir, state_partitions, state_partitions_for
 from sessionflow.sources.files import overwrite_table, read_table, replace_table
 from sessionflow.sources.messages import publish_messages, read_messages
 from sessionflow.functions.codec import decode_payload, encode_events
@@ -82,3 +82,15 @@ def test_cli_runs_a_job(spark, sf001, tmp_path, capsys):
     assert cli.main(["feature_row_count", sf001, "--out", out]) == 0
     assert read_table(spark, out).first()["row_count"] == read_table(spark, f"{sf001}/prepared_features.parquet").count()
     assert set(cli.JOBS) >= {"session_features", "run_batch_flow", "live_session_scoring"}
+
+
+def test_state_partitions_are_sized_and_restored(spark, tmp_path):
+    path = str(tmp_path / "small")
+    spark.range(100).write.parquet(path)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert state_partitions_for(spark, path) == 1
+    assert state_partitions_for(spark, path, bytes_per_partition=1) == int(before)
+    with state_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert choose_buckets(spark, path) == 1
