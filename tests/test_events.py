@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.codec import decode_payload, encode_events, undecodable
 from sessionflow.functions.parsing import event_seconds
-from sessionflow.operators.events import field_quality, normalize_events, quarantine_malformed, valid_sessions
+from sessionflow.operators.events import (
+    field_quality,
+    malformed_fields,
+    normalize_events,
+    quarantine_malformed,
+    valid_sessions,
+)
 from sessionflow.schemas import EVENT_FIELDS, EVENT_SCHEMA
 from sessionflow.sources.files import read_csv_lines, read_event_csv, write_csv
 
@@ -158,3 +164,14 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     got = {r["user_session"]: (r["price"], r["event_type"]) for r in back.collect()}
     assert got[" a "] == ("x,y", 'q"q')
     assert got["b"][0] is None and got["b"][1] in ("", None)
+
+
+def test_strict_load_fails_exactly_when_lines_are_quarantined(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/event_rows.parquet")
+    bad = quarantine_malformed(lines)
+    assert bad.count() > 0
+    with pytest.raises(Exception, match="malformed event fields"):
+        normalize_events(lines, strict=True).count()
+    clean = lines.where(malformed_fields(lines).isNull())
+    assert clean.count() + bad.count() == lines.count()
+    assert normalize_events(clean, strict=True).count() == clean.count()
