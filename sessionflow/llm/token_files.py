@@ -24,6 +24,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
@@ -196,6 +197,12 @@ class WordEncoder:
         return np.split(every, np.concatenate([[0], ends])[last[:-1]])
 
 
+@cache
+def worker_encoder(tokenizer_json: str, by_word: bool) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that words stay known from task to task."""
+    return WordEncoder(tokenizer_json, by_word)
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_json: str, end_id: int, by_word: bool = False
 ) -> None:
@@ -212,7 +219,7 @@ def write_token_files(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offsets, at = WordEncoder(shared.value, by_word), [], 0
+        encoder, offsets, at = worker_encoder(shared.value, by_word), [], 0
         doc_ids: list[int] = []
         ids: list[np.ndarray] = []
         waiting = 0
