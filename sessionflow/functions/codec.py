@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 
 from sessionflow.schemas import EVENT_FIELDS, EVENT_SCHEMA, TEXT_FIELDS
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# A body is parsed as the first of two elements of an array; the second marks the end.
+_END = "_end"
+_WITH_END = T.ArrayType(T.StructType([*EVENT_SCHEMA.fields, T.StructField(_END, T.IntegerType())]))
 
 # Reasons a message body cannot be decoded.
 REASON_NULL = "null"
@@ -38,27 +41,23 @@ def _text(value: Column) -> Column:
 
 
 def parse_payload(value: Column) -> Column:
-    """Struct of the seven fields; a field of the wrong type is NULL."""
-    return F.from_json(_text(value), EVENT_SCHEMA, _PARSE_OPTIONS)
+    """The body and an end mark as an array of structs; a field of the wrong type is NULL.
 
+    Spark reads one JSON value and ignores what follows it.  Between brackets
+    and before the mark, text after the object, or a second object, shows.
+    """
+    text = F.concat(F.lit("["), _text(value), F.lit(f',{{"{_END}":1}}]'))
+    return F.from_json(text, _WITH_END, _PARSE_OPTIONS)
 
-def payload_status(value: Column, parsed: Column) -> Column:
-    """NULL when the body is a JSON object, else the reason it is not.
 
-    A body that is not a JSON object parses to no field at all, so only
-    bodies whose seven fields all come back NULL need the stricter check
-    for object keys; every other body is decided by the single parse.
-    """
-    text = _text(value)
-    no_field = F.lit(True)
-    for f in EVENT_FIELDS:
-        no_field = no_field & parsed[f].isNull()
-    not_object = parsed.isNull() | (no_field & F.json_object_keys(text).isNull())
+def payload_status(value: Column, parsed: Column) -> Column:
+    """NULL when the body is one complete JSON object, else the reason it is not."""
+    is_object = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
     return (
         F.when(value.isNull(), F.lit(REASON_NULL))
         .when(F.length(value) == 0, F.lit(REASON_EMPTY))
-        .when(~F.is_valid_utf8(text), F.lit(REASON_MALFORMED))
-        .when(not_object, F.lit(REASON_MALFORMED))
+        .when(~F.is_valid_utf8(_text(value)), F.lit(REASON_MALFORMED))
+        .when(~F.coalesce(is_object, F.lit(False)), F.lit(REASON_MALFORMED))
     )
 
 
@@ -92,9 +91,8 @@ def decode_payload(df: DataFrame, column: str = "value", keep: tuple[str, ...] =
     staged = df.select(*keep, value.alias("_value"), parsed.alias("_payload"))
     ok = payload_status(F.col("_value"), F.col("_payload")).isNull()
     text = _text(F.col("_value"))
-    fields = {
-        f: _text_field(text, F.col("_payload"), f) if f in TEXT_FIELDS else F.col("_payload")[f] for f in EVENT_FIELDS
-    }
+    body = F.get("_payload", F.lit(0))
+    fields = {f: _text_field(text, body, f) if f in TEXT_FIELDS else body[f] for f in EVENT_FIELDS}
     event = F.struct(*[F.when(ok, fields[f]).alias(f) for f in EVENT_FIELDS])
     # The fields leave through a one-row generator: Spark does not push a
     # filter on generated columns below the generator, so a later filter on,

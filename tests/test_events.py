@@ -175,3 +175,12 @@ def test_strict_load_fails_exactly_when_lines_are_quarantined(spark, sf001):
     clean = lines.where(malformed_fields(lines).isNull())
     assert clean.count() + bad.count() == lines.count()
     assert normalize_events(clean, strict=True).count() == clean.count()
+
+
+def test_only_one_complete_object_is_a_body(spark):
+    event = '{"event_type":"view","price":1.5}'
+    good = [event, f" \n{event} ", "{}"]
+    bad = [f"{event} xyz", event * 2, f"{event},{event}", f"[{event}]", "1", "null", '"x"', "{'event_type':'view'}", event[:-1], " "]
+    df = spark.createDataFrame([(i, b.encode()) for i, b in enumerate(good + bad)], "i int, value binary")
+    found = {r["i"]: r["reason"] for r in undecodable(df, keep=("i",)).collect()}
+    assert found == {i: "malformed" for i in range(len(good), len(good + bad))}

@@ -34,7 +34,7 @@ def test_decode_parses_each_body_once(spark, sf001):
     plan = _optimized(event_jobs.decode_events_json(spark, sf001))
     # One parse against the whole event schema; the other parses are lazy
     # checks for values that read like booleans, objects or arrays.
-    assert plan.count("StructField(price,DoubleType,true), (mode,PERMISSIVE)") == 1, plan
+    assert plan.count("StructField(_end,IntegerType,true)") == 1, plan
     assert "Exchange" not in plan
 
 
