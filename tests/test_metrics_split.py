@@ -30,23 +30,13 @@ def test_auc_matches_pair_count(spark, ranges):
     pairs = [(float(rng.randint(0, 40)), int(rng.random() < 0.3)) for _ in range(600)]
     pairs += [(7.0, 1)] * 50 + [(7.0, 0)] * 50
     df = spark.createDataFrame(pairs, "score double, label int").repartition(4)
-    got = roc_auc_table(df, {"s": F.col("score"), "neg": -F.col("score")}, ranges=ranges, single_task_limit=0).collect()
+    got = roc_auc_table(df, {"s": F.col("score"), "neg": -F.col("score")}, ranges=ranges).collect()
     by = {r["name"]: r["roc_auc"] for r in got}
     assert by["s"] == pytest.approx(brute_auc(pairs), abs=1e-12)
     assert by["neg"] == pytest.approx(1 - brute_auc(pairs), abs=1e-12)
 
 
-def test_one_task_path_matches_ranges(spark):
-    rng = random.Random(5)
-    pairs = [(float(rng.randint(0, 60)), int(rng.random() < 0.5)) for _ in range(300)]
-    df = spark.createDataFrame(pairs, "score double, label int")
-    small = roc_auc_table(df, ["score"]).first()["roc_auc"]
-    ranged = roc_auc_table(df, ["score"], single_task_limit=0, ranges=5).first()["roc_auc"]
-    assert small == pytest.approx(ranged, abs=1e-12) == pytest.approx(brute_auc(pairs), abs=1e-12)
-
-
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_binned_auc_merges_runs(spark, limit):
+def test_binned_auc_merges_runs(spark):
     rng = random.Random(3)
     pairs = [(rng.random(), int(rng.random() < 0.4)) for _ in range(400)]
     df = spark.createDataFrame(pairs, "score double, label int")
@@ -54,10 +44,10 @@ def test_binned_auc_merges_runs(spark, limit):
     ordered = sorted({s for s, _ in pairs})
     run = {s: i // 4 for i, s in enumerate(ordered)}
     merged = [(run[s], y) for s, y in pairs]
-    binned = roc_auc_table(df, ["score"], num_bins=100, single_task_limit=limit).first()["roc_auc"]
+    binned = roc_auc_table(df, ["score"], num_bins=100).first()["roc_auc"]
     assert binned == pytest.approx(brute_auc(merged), abs=1e-12)
     # With fewer than two scores per bin nothing is merged.
-    exact = roc_auc_table(df, ["score"], num_bins=1000, single_task_limit=limit).first()["roc_auc"]
+    exact = roc_auc_table(df, ["score"], num_bins=1000).first()["roc_auc"]
     assert exact == pytest.approx(brute_auc(pairs), abs=1e-12)
 
 
