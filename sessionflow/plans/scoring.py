@@ -1,4 +1,7 @@
-"""Scoring jobs: checked request input and predictions with the latest model."""
+"""Scoring jobs: checked request input and predictions with the latest model.
+
+A data folder without a trained model is an error.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import model as m
 from sessionflow.plans.inputs import PREPARED_FEATURES, SCORING_REQUESTS, table
-from sessionflow.plans.training import ensure_model
+from sessionflow.plans.training import model_root
 from sessionflow.schemas import SESSION_KEY
 from sessionflow.session import fresh_dir
 from sessionflow.sources.files import append_table
@@ -28,13 +31,13 @@ def coerce_scoring_input(spark: SparkSession, data_dir: str, quarantine_path: st
 
 def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's 0/1 prediction for every row of the feature table."""
-    model = load_model(spark, ensure_model(spark, data_dir))
+    model = load_model(spark, model_root(spark, data_dir))
     return m.score(model, table(spark, data_dir, PREPARED_FEATURES), keep=(SESSION_KEY,))
 
 
 def score_request_table(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Every request with `accepted` and the latest model's prediction for accepted ones."""
-    model = load_model(spark, ensure_model(spark, data_dir))
+    model = load_model(spark, model_root(spark, data_dir))
     requests = table(spark, data_dir, SCORING_REQUESTS)
     _, rejected = m.scoring_input(requests, keep=("request_id",))
     quarantine(rejected, quarantine_path or fresh_dir(spark, data_dir, "rejected_requests"))

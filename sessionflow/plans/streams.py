@@ -15,7 +15,7 @@ from sessionflow.functions.codec import decode_payload, encode_events
 from sessionflow.operators.events import normalize_events
 from sessionflow.plans.inputs import EVENT_MESSAGES, EVENT_ROWS, SCORING_REQUESTS, message_stream, table, table_stream
 from sessionflow.plans.sql_common import DECODED_MESSAGES
-from sessionflow.plans.training import ensure_live_model, ensure_model
+from sessionflow.plans.training import live_model_root, model_root
 from sessionflow.session import fresh_dir, state_partitions, state_partitions_for, table_path
 from sessionflow.sources.files import path_exists, read_event_csv, read_table
 from sessionflow.sources.messages import FILES, publish_messages, read_messages
@@ -88,7 +88,7 @@ def score_request_stream(spark: SparkSession, data_dir: str, root: str | None =
     resume without scoring a request twice.
     """
     base = root or fresh_dir(spark, data_dir, "stream_scores")
-    models = ensure_model(spark, data_dir)
+    models = model_root(spark, data_dir)
     out, checkpoint = f"{base}/scores", f"{base}/_checkpoints/scores"
     for _ in range(2):
         model = load_model(spark, models)
@@ -108,7 +108,7 @@ def live_session_scoring(spark: SparkSession, data_dir: str, root: str | None =
     parts = state_partitions_for(spark, table_path(data_dir, EVENT_MESSAGES))
     # Started twice with one checkpoint: the restart resumes and rescores nothing.
     for _ in range(2):
-        model = load_model(spark, ensure_live_model(spark, data_dir))
+        model = load_model(spark, live_model_root(spark, data_dir))
         events = decode_payload(message_stream(spark, data_dir))
         with state_partitions(spark, parts):
             query = start_live_scoring(model, events, f"{base}/scores", f"{base}/_checkpoints/live")

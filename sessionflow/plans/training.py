@@ -165,22 +165,6 @@ def train_pre_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return record
 
 
-def ensure_live_model(spark: SparkSession, data_dir: str) -> str:
-    """The pre-purchase model root of a data folder, training a first version when it has none."""
-    root = live_model_root(spark, data_dir)
-    if latest_version(spark, root) is None:
-        train_pre_purchase_model(spark, data_dir)
-    return root
-
-
-def ensure_model(spark: SparkSession, data_dir: str) -> str:
-    """The model root of a data folder, training a first version when it has none."""
-    root = model_root(spark, data_dir)
-    if latest_version(spark, root) is None:
-        train_purchase_model(spark, data_dir)
-    return root
-
-
 def save_and_reload_model(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Save a fitted pipeline as a new version, reload the latest, and compare predictions."""
     root = models or fresh_dir(spark, data_dir, "models")

@@ -83,7 +83,8 @@ def work_dir(spark: SparkSession, data_dir: str) -> str:
     The same input folder maps to the same work folder for the life of the
     session, so a model trained by one job is the latest version for the next.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    folder = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/work-{digest}"
 
 

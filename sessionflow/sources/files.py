@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,15 +31,39 @@ CSV_OPTIONS = {
 
 
 def read_csv_lines(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
-    """Headed UTF-8 CSV files, every column as text, columns named by the header.
+    """Headed UTF-8 CSV files, every column as text, columns named by each file's own header.
 
+    Spark reads all files of one call by the same column order, so files are
+    grouped by their header line, read group by group and combined by name.
     Set `multi_line` only for files with line breaks inside quoted fields: it
     stops Spark from splitting a file between tasks.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("enforceSchema", "false")
     if multi_line:
         reader = reader.option("multiLine", "true")
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    groups = _files_by_header(spark, paths)
+    if len(groups) < 2:
+        return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(reader.csv, groups))
+
+
+def _files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> list[list[str]]:
+    """The files under the paths in groups with the same first line; empty files are left out."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    groups: dict[str, list[str]] = {}
+    for uri in spark.read.text(list(paths) if not isinstance(paths, str) else paths).inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        stream = path.getFileSystem(conf).open(path)
+        lines = jvm.java.io.BufferedReader(
+            jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        )
+        header = lines.readLine()
+        lines.close()
+        if header is not None:
+            groups.setdefault(header.lstrip("\ufeff"), []).append(path.toString())
+    return list(groups.values())
 
 
 def read_event_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:

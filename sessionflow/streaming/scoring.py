@@ -166,8 +166,16 @@ def start_live_scoring(
 
 
 def read_live_scores(spark: SparkSession, path: str) -> DataFrame:
-    """The latest score of each session in the score log."""
+    """The latest score of each session still in progress.
+
+    These are the sessions without a purchase whose last event lies within
+    30 minutes of the newest event that the log knows.
+    """
     log = spark.read.parquet(path)
     cols = [c for c in log.columns if c not in (SESSION_KEY, BATCH_COLUMN)]
     latest = log.groupBy(SESSION_KEY).agg(F.max_by(F.struct(*cols, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_r"))
-    return latest.select(SESSION_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols], F.col(f"_r.{BATCH_COLUMN}").alias("scored_in_batch"))
+    newest = log.agg(F.max("last_event_seconds")).first()[0]
+    latest = latest.select(
+        SESSION_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols], F.col(f"_r.{BATCH_COLUMN}").alias("scored_in_batch")
+    )
+    return latest.where(~F.col("purchased") & (F.col("last_event_seconds") >= F.lit(newest) - INACTIVITY_SECONDS))

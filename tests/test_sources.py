@@ -2,15 +2,18 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sessionflow import cli
 from sessionflow.operators.features import features_from_partials, merge_partials, session_features, session_partials
 from sessionflow.plans.features import choose_buckets, refresh_features
+from sessionflow.plans.scoring import score_feature_table
 from sessionflow.schemas import MESSAGE_SCHEMA
-from sessionflow.session import shared_dir, state_partitions, state_partitions_for
-from sessionflow.sources.files import overwrite_table, read_table, replace_table
+from sessionflow.session import shared_dir, state_partitions, state_partitions_for, work_dir
+from sessionflow.sources.files import overwrite_table, read_event_csv, read_table, replace_table
 from sessionflow.sources.messages import publish_messages, read_messages
+from sessionflow.sources.models import ModelNotFoundError
 from sessionflow.functions.codec import decode_payload, encode_events
 from tests.rows import events_df, feature_dict
 
@@ -94,3 +97,25 @@ def test_state_partitions_are_sized_and_restored(spark, tmp_path):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert choose_buckets(spark, path) == 1
+
+
+def test_event_files_are_read_by_their_own_header(spark, tmp_path):
+    one, two = tmp_path / "one.csv", tmp_path / "two with space.csv"
+    one.write_text("event_time,event_type,product_id,category_id,user_id,user_session,price\nt1,view,1,2,3,A,4.0\n")
+    two.write_text("price,user_session,extra,user_id,category_id,product_id,event_type,event_time\n9.0,B,x,8,7,6,cart,t2\n")
+    (tmp_path / "empty.csv").write_text("")
+    rows = {r["user_session"]: r.asDict() for r in read_event_csv(spark, str(tmp_path)).collect()}
+    assert rows["A"]["event_time"] == "t1" and rows["A"]["price"] == "4.0"
+    assert rows["B"]["event_time"] == "t2" and rows["B"]["price"] == "9.0" and rows["B"]["event_type"] == "cart"
+    assert len(rows) == 2
+
+
+def test_scoring_without_a_model_is_an_error(spark, tmp_path):
+    with pytest.raises(ModelNotFoundError):
+        score_feature_table(spark, str(tmp_path))
+
+
+def test_work_folder_of_a_url_ignores_the_current_folder(spark, tmp_path, monkeypatch):
+    before = work_dir(spark, "s3a://bucket/shop")
+    monkeypatch.chdir(tmp_path)
+    assert work_dir(spark, "s3a://bucket/shop/") == before
