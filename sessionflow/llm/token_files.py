@@ -39,7 +39,7 @@ BLOCK_IDS = 1 << 16
 #: Characters of text per file.
 FILE_CHARS = 16_000_000
 #: Words whose ids one worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 700_000
 #: Stands for a document without an id.
 NO_ID = -(1 << 63)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,8 +25,3 @@ def lower_ascii(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     )
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once, also where `use` needs it for every element of an array."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
