@@ -213,11 +213,11 @@ def refresh_features(
 
 # What the jobs above compute, restated in SQL over the input tables.
 
-_TIMED_ROWS = f"WITH {TYPED_EVENT_ROWS},\n{ZONES},\n{timed('typed')}"
+TIMED_ROWS = f"WITH {TYPED_EVENT_ROWS},\n{ZONES},\n{timed('typed')}"
 
-SESSION_FEATURES_SQL = _TIMED_ROWS + session_features_sql("timed")
+SESSION_FEATURES_SQL = TIMED_ROWS + session_features_sql("timed")
 
-_FEATURES_CTE = f"{_TIMED_ROWS},\nf AS ({session_features_sql('timed')})\n"
+_FEATURES_CTE = f"{TIMED_ROWS},\nf AS ({session_features_sql('timed')})\n"
 
 SESSION_EVENT_COUNTS_SQL = _FEATURES_CTE + "SELECT user_session, view_count, cart_count FROM f"
 
@@ -227,7 +227,7 @@ SESSION_DURATION_SQL = _FEATURES_CTE + "SELECT user_session, session_duration_se
 
 SESSION_PURCHASE_LABEL_SQL = _FEATURES_CTE + "SELECT user_session, label FROM f"
 
-PRE_PURCHASE_FEATURES_SQL = f"""{_TIMED_ROWS},
+PRE_PURCHASE_FEATURES_SQL = f"""{TIMED_ROWS},
 v AS (SELECT * FROM timed WHERE user_session IS NOT NULL AND user_session <> ''),
 s AS (
   SELECT user_session,
@@ -267,10 +267,10 @@ SELECT user_id,
 FROM n GROUP BY user_id, sid"""
 
 
-GAP_SESSIONS_SQL = f"{_TIMED_ROWS},{gap_sessions_sql('timed')}"
+GAP_SESSIONS_SQL = f"{TIMED_ROWS},{gap_sessions_sql('timed')}"
 
-_TIMED_MESSAGES = f"WITH {DECODED_MESSAGES},\n{ZONES},\n{timed('decoded')}"
+TIMED_MESSAGES = f"WITH {DECODED_MESSAGES},\n{ZONES},\n{timed('decoded')}"
 
-BUILD_SESSION_FEATURES_SQL = _TIMED_MESSAGES + session_features_sql("timed")
+BUILD_SESSION_FEATURES_SQL = TIMED_MESSAGES + session_features_sql("timed")
 
-GAP_SESSIONS_OF_MESSAGES_SQL = f"{_TIMED_MESSAGES},{gap_sessions_sql('timed')}"
+GAP_SESSIONS_OF_MESSAGES_SQL = f"{TIMED_MESSAGES},{gap_sessions_sql('timed')}"

@@ -116,7 +116,13 @@ def live_session_scoring(spark: SparkSession, data_dir: str, root: str | None =
     return read_live_scores(spark, f"{base}/scores")
 
 
-def publish_csv_events(spark: SparkSession, csv_paths: str | Sequence[str], topic: str, sink: str = FILES) -> DataFrame:
+def publish_csv_events(
+    spark: SparkSession,
+    csv_paths: str | Sequence[str],
+    topic: str,
+    sink: str = FILES,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
     """Publish each line of event CSV files as one unkeyed JSON message; return the bodies.
 
     The lines are read by header name and typed before encoding.
@@ -124,7 +130,7 @@ def publish_csv_events(spark: SparkSession, csv_paths: str | Sequence[str], topi
     lines = read_event_csv(spark, csv_paths)
     bodies = encode_events(normalize_events(lines))
     before = read_table(spark, topic).count() if sink == FILES and path_exists(spark, topic) else 0
-    publish_messages(bodies, topic, sink)
+    publish_messages(bodies, topic, sink, options)
     if sink != FILES:
         return bodies
     published = read_table(spark, topic)

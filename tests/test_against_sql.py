@@ -12,6 +12,7 @@ import os
 import duckdb
 import pytest
 
+from sessionflow.plans import activity as activity_jobs
 from sessionflow.plans import events as event_jobs
 from sessionflow.plans import features as feature_jobs
 from sessionflow.plans import quality as quality_jobs
@@ -51,6 +52,10 @@ CASES = {
     "table_overwrite_sink": (quality_jobs.table_overwrite_sink, quality_jobs.TABLE_OVERWRITE_SINK_SQL),
     "message_stream_source": (stream_jobs.message_stream_source, stream_jobs.MESSAGE_STREAM_SOURCE_SQL),
     "flatten_payload": (event_jobs.flatten_payload, event_jobs.FLATTEN_PAYLOAD_SQL),
+    "category_funnel": (activity_jobs.category_funnel, activity_jobs.CATEGORY_FUNNEL_SQL),
+    "live_training_examples": (activity_jobs.live_training_examples, activity_jobs.LIVE_TRAINING_EXAMPLES_SQL),
+    "scoring_drift_report": (activity_jobs.scoring_drift_report, activity_jobs.SCORING_DRIFT_REPORT_SQL),
+    "stream_hourly_activity": (activity_jobs.stream_hourly_activity, activity_jobs.STREAM_HOURLY_ACTIVITY_SQL),
 }
 
 

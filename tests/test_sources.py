@@ -119,3 +119,16 @@ def test_work_folder_of_a_url_ignores_the_current_folder(spark, tmp_path, monkey
     before = work_dir(spark, "s3a://bucket/shop")
     monkeypatch.chdir(tmp_path)
     assert work_dir(spark, "s3a://bucket/shop/") == before
+
+
+def test_cli_moves_event_files_through_a_topic(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.csv").write_text("user_session,event_type,price\ns1,view,2.5\n")
+    topic, events, state = (str(tmp_path / name) for name in ("topic", "events", "state"))
+    assert cli.main(["publish_csv", str(folder), "--to", topic]) == 0
+    for _ in range(2):
+        assert cli.main(["ingest", topic, "--to", events, "--checkpoint", state]) == 0
+    assert [(r["user_session"], r["price"]) for r in spark.read.parquet(events).collect()] == [("s1", 2.5)]
+    assert cli.main(["ingest_files", str(folder), "--to", events + "2", "--checkpoint", state + "2"]) == 0
+    assert spark.read.parquet(events + "2").count() == 1
