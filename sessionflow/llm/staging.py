@@ -23,22 +23,23 @@ class Stage:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.root = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-        self._paths: dict[int, str] = {}
+        self._made = 0
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}-{len(self._paths)}"
+        """A new path on every call."""
+        self._made += 1
+        return f"{self.root}/{name}-{self._made}"
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = self.path(name)
         df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(table)] = path
-        table._staged_by = self  # keeps the id in use for as long as the stage knows it
+        table._staged_at = path
         return table
 
     def drop(self, table: DataFrame) -> None:
-        path = self._paths.get(id(table))
-        if path:
+        path = getattr(table, "_staged_at", None)
+        if path and path.startswith(self.root + "/"):
             jvm = self.spark.sparkContext._jvm
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
