@@ -155,14 +155,17 @@ def find_links(doc_ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], p
     order = np.lexsort((doc_ids, sizes))
     doc_ids, sizes, sets = doc_ids[order], sizes[order], [sets[i] for i in order]
     ends = np.cumsum([len(s) for s in sets])
-    docs = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    index = shingle * len(sets) + docs  # sorted, these are the inverted lists end to end, each by document
+    small = np.int32 if ends[-1] < 1 << 31 else np.int64
+    distinct, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    shingle = shingle.astype(small)
+    docs = np.repeat(np.arange(len(sets), dtype=small), [len(s) for s in sets])
+    index = shingle * np.int64(len(sets)) + docs  # sorted, these are the inverted lists end to end, each by document
     by_list = np.argsort(index)
-    rank = np.empty(len(index), np.int64)
-    rank[by_list] = np.arange(len(index))
     listed, index = docs[by_list], index[by_list]
-    begin = np.searchsorted(index, shingle * len(sets))
+    rank = np.empty(len(index), small)
+    rank[by_list] = np.arange(len(index), dtype=small)
+    begin = np.searchsorted(index, np.arange(len(distinct)) * len(sets)).astype(small)[shingle]
+    del by_list, docs, distinct
     group, links = np.arange(len(sets)), []
     for x in range(1, len(sets)):
         own = slice(ends[x - 1], ends[x])
@@ -182,7 +185,7 @@ def find_links(doc_ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], p
         counts = np.bincount(merged[merged >= least] - least)
         found = np.flatnonzero(counts >= max(1, needed - long)) + least
         found = found[np.argsort(-counts[found - least], kind="stable")]
-        lists = shingle[own][probed] * len(sets)
+        lists = shingle[own][probed] * np.int64(len(sets))
         while len(found := found[group[found] != group[x]]):
             y = int(found[0])
             at = np.searchsorted(index, lists + y)
