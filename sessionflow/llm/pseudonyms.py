@@ -6,6 +6,10 @@ Feistel network under a secret key.  Equal values get equal pseudonyms in
 every document, different ones stay different, and a pseudonym passes the
 same checks as the value.  Mail addresses have no such format: their name
 part becomes a keyed hash and the domain stays.
+
+A date with slashes is read as dd/MM/yyyy and, only where that is no date, as
+MM/dd/yyyy.  The latter is a format of its own, of the days from the 13th on,
+so that its pseudonyms are not mistaken for the former.
 """
 
 from __future__ import annotations
@@ -19,12 +23,14 @@ CARD = r"(?<![0-9])[3-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{3,4}(?![0-9])"
 PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9/-])(?:(?:1[7-9]|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]/[01][0-9]/(?:1[7-9]|20)[0-9]{2})(?![0-9/-])"
+DATE = r"(?<![0-9/-])(?:(?:1[7-9]|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]/[0-3][0-9]/(?:1[7-9]|20)[0-9]{2})(?![0-9/-])"
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 ANY = "|".join((MAIL, CARD, PHONE, SOCIAL, ADDRESS, DATE))
 
 #: The 400 years from 1700 on repeat in weekday and length; their days are 189 * 773.
 FIRST_DAY, DATE_SIDES = "1700-01-01", (189, 773)
+#: Of these, the days after the 12th of their month are 9 * 9833, in 4800 months.
+LATE_SIDES, MONTHS = (9, 9833), 4800
 
 
 def _luhn_sum(number: Column) -> Column:
@@ -56,9 +62,28 @@ def _part(value: Column, n: int) -> Column:
     return F.split_part(value, F.lit("."), F.lit(n)).cast("long")
 
 
+def _since_first(day: Column) -> Column:
+    return F.datediff(day, F.lit(FIRST_DAY).cast("date"))
+
+
 def _day(value: Column) -> Column:
-    us = F.try_to_timestamp(value, F.lit("dd/MM/yyyy"))
-    return F.datediff(F.coalesce(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")), us).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    day_first = F.try_to_timestamp(value, F.lit("dd/MM/yyyy"))
+    return _since_first(F.coalesce(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")), day_first).cast("date"))
+
+
+def _late_number(value: Column) -> Column:
+    """Number of an MM/dd/yyyy date among the days after the 12th of their month."""
+    day = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).cast("date")
+    return _since_first(day) - 12 * (12 * (F.year(day) - int(FIRST_DAY[:4])) + F.month(day))
+
+
+def _late_day(n: Column) -> Column:
+    """The day with number `n` among the days after the 12th of their month."""
+    first, n = F.lit(FIRST_DAY).cast("date"), n.cast("int")
+    before = lambda month: _since_first(F.add_months(first, month)) - 12 * month
+    near = F.floor(n * F.lit(MONTHS).cast("long") / (LATE_SIDES[0] * LATE_SIDES[1])).cast("int")  # at most one month off
+    month = near + F.when(before(near) > n, -1).when(before(near + 1) <= n, 1).otherwise(0)
+    return F.date_add(first, n + 12 * (month + 1))
 
 
 def _kinds(value: Column, number: Column) -> list[tuple[str, Column, Column, tuple[Column | int, Column | int]]]:
@@ -81,6 +106,8 @@ def _kinds(value: Column, number: Column) -> list[tuple[str, Column, Column, tup
          ((area - F.when(area > 666, 2).otherwise(1)) * 99 + F.substring(digits, 4, 2).cast("long") - 1) * 9999
          + F.right(digits, F.lit(4)).cast("long") - 1, (898 * 99, 9999)),
         ("date", value.rlike(f"^(?:{DATE})$") & _day(value).isNotNull(), _day(value).cast("long"), DATE_SIDES),
+        # after "date", which takes the days up to the 12th
+        ("month first", value.rlike(f"^(?:{DATE})$") & _late_number(value).isNotNull(), _late_number(value).cast("long"), LATE_SIDES),
     ]
 
 
@@ -119,7 +146,9 @@ def _write(of: Column, n: Column, key: str) -> Column:
         .when(kind == "address", F.concat_ws(".", octet(24), octet(16), octet(8), octet(0)))
         .when(kind == "phone", _refill(value, phone))
         .when(kind == "social", _refill(value, social))
+        .when((kind == "date") & value.contains("/"), F.date_format(day, "dd/MM/yyyy"))
         .when(kind == "date", F.date_format(day, "yyyy-MM-dd"))
+        .when(kind == "month first", F.date_format(_late_day(n), "MM/dd/yyyy"))
         .otherwise(value)
     )
 
@@ -136,9 +165,7 @@ def pseudonym(value: Column, key: str) -> Column:
         pick(lambda k: (k[3][1] if isinstance(k[3][1], Column) else F.lit(k[3][1])).cast("long")).alias("b"),
     )
     numbered = F.transform(F.array(of), lambda o: F.struct(o.alias("of"), _permute(o, key).alias("n")))
-    written = F.transform(numbered, lambda x: _write(x["of"], x["n"], key))
-    us = value.contains("/")
-    return F.when(us, F.date_format(written[0].try_cast("date"), "dd/MM/yyyy")).otherwise(written[0])
+    return F.transform(numbered, lambda x: _write(x["of"], x["n"], key))[0]
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:

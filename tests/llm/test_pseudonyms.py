@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from sessionflow.llm.pseudonyms import pseudonymize
 
@@ -42,6 +42,24 @@ def test_permutation_has_no_collisions(spark):
     assert len(set(days)) == 3000 and all(date.fromisoformat(d) for d in days)
 
 
+def test_dates_with_slashes(spark):
+    texts = ["on 12/19/2020.", "on 12/25/1990.", "on 31/02/2020, 02/30/2020 and 31/31/2020.", "on 05/04/2020."]
+    (one, n), (two, m), kept, (day_first, _) = run(spark, texts).values()
+    assert n == m == 1 and one not in (texts[0], two) and two != texts[1]
+    for text in (one, two):
+        assert datetime.strptime(text, "on %m/%d/%Y.").day > 12
+    assert kept == (texts[2], 0)
+    assert datetime.strptime(day_first, "on %d/%m/%Y.")
+
+
+def test_month_first_dates_have_no_collisions(spark):
+    days = [date(1700, 1, 1) + timedelta(i) for i in range(146_097)]
+    days = [d for d in days if d.day > 12]
+    texts = [" ".join(f"{d:%m/%d/%Y}" for d in days[k::200]) for k in range(200)]
+    found = " ".join(t for t, _ in run(spark, texts).values()).split()
+    assert {datetime.strptime(d, "%m/%d/%Y").date() for d in found} == set(days)
+
+
 def test_odd_rows(spark):
     kept = [None, "", "number 4539578763621487 and 999.1.1.1, 2001-02-30, 123456789", "word " * 100_000]
     assert run(spark, kept) == {i: (t, 0) for i, t in enumerate(kept)}
