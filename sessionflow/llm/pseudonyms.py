@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 CARD = r"(?<![0-9])[3-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{3,4}(?![0-9])"
-PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9/-])(?:(?:1[7-9]|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]/[0-3][0-9]/(?:1[7-9]|20)[0-9]{2})(?![0-9/-])"
@@ -90,6 +90,8 @@ def _kinds(value: Column, number: Column) -> list[tuple[str, Column, Column, tup
     """Kind, whether a match is valid, its number among all values, and the two sides that the number has."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     phone, area = F.right(digits, F.lit(10)), F.left(digits, F.lit(3)).cast("long")
+    code, exchange = F.substring(phone, 1, 3).cast("long"), F.substring(phone, 4, 3).cast("long")
+    line = F.right(phone, F.lit(4)).cast("long")
     inner = F.char_length(digits) - 2  # the first digit names the issuer, the last is the check digit
     octets = [_part(value, n) for n in range(1, 5)]
     return [
@@ -98,9 +100,12 @@ def _kinds(value: Column, number: Column) -> list[tuple[str, Column, Column, tup
          (10_000_000, F.pow(F.lit(10), inner - 7))),
         ("address", value.rlike(f"^{ADDRESS}$") & (F.greatest(*octets) < 256),
          ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3], (1 << 16, 1 << 16)),
-        ("phone", value.rlike(f"^{PHONE}$"),
-         ((F.substring(phone, 1, 3).cast("long") - 200) * 800 + F.substring(phone, 4, 3).cast("long") - 200) * 10_000
-         + F.right(phone, F.lit(4)).cast("long"), (80_000, 80_000)),
+        ("phone", value.rlike(f"^{PHONE}$") & (F.least(code, exchange) >= 200),
+         ((code - 200) * 800 + exchange - 200) * 10_000 + line, (80_000, 80_000)),
+        # area code or exchange begin with 0 or 1: never assigned, but written as phone numbers all the same
+        ("unassigned phone", value.rlike(f"^{PHONE}$"),
+         F.when(code < 200, code * 1000 + exchange).otherwise(200_000 + (code - 200) * 200 + exchange) * 10_000 + line,
+         (60_000, 60_000)),
         ("social", value.rlike(f"^{SOCIAL}$") & area.between(1, 899) & (area != 666)
          & (F.substring(digits, 4, 2) != "00") & (F.right(digits, F.lit(4)) != "0000"),
          ((area - F.when(area > 666, 2).otherwise(1)) * 99 + F.substring(digits, 4, 2).cast("long") - 1) * 9999
@@ -135,6 +140,8 @@ def _write(of: Column, n: Column, key: str) -> Column:
     octet = lambda bits: F.shiftright(n, bits).bitwiseAND(255).cast("string")
     exchange = F.floor(n / 10_000)
     phone = F.concat((F.floor(exchange / 800) + 200).cast("string"), (exchange % 800 + 200).cast("string"), _digits(n % 10_000, 4))
+    beyond = exchange - 200_000
+    unassigned = F.when(beyond < 0, exchange).otherwise((F.floor(beyond / 200) + 200) * 1000 + beyond % 200)
     group = F.floor(n / 9999)
     area = F.floor(group / 99) + 1
     social = F.concat(_digits(area + F.when(area >= 666, 1).otherwise(0), 3), _digits(group % 99 + 1, 2), _digits(n % 9999 + 1, 4))
@@ -145,6 +152,7 @@ def _write(of: Column, n: Column, key: str) -> Column:
         .when(kind == "card", _refill(value, card))
         .when(kind == "address", F.concat_ws(".", octet(24), octet(16), octet(8), octet(0)))
         .when(kind == "phone", _refill(value, phone))
+        .when(kind == "unassigned phone", _refill(value, F.concat(_digits(unassigned, 6), _digits(n % 10_000, 4))))
         .when(kind == "social", _refill(value, social))
         .when((kind == "date") & value.contains("/"), F.date_format(day, "dd/MM/yyyy"))
         .when(kind == "date", F.date_format(day, "yyyy-MM-dd"))

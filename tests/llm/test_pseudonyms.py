@@ -60,6 +60,16 @@ def test_month_first_dates_have_no_collisions(spark):
     assert {datetime.strptime(d, "%m/%d/%Y").date() for d in found} == set(days)
 
 
+def test_phone_numbers_with_any_area_code(spark):
+    numbers = [f"({a:03}) {b:03}-1352" for a in (0, 132, 199, 200, 999) for b in (0, 55, 199, 200, 999)]
+    found = run(spark, numbers)
+    assert all(n == 1 for _, n in found.values()) and len({t for t, _ in found.values()}) == len(numbers)
+    for number, (text, _) in zip(numbers, found.values(), strict=True):
+        assert text != number and re.fullmatch(r"\(\d{3}\) \d{3}-\d{4}", text)
+        assigned = re.compile(r"\([2-9]\d\d\) [2-9]")
+        assert bool(assigned.match(text)) == bool(assigned.match(number))
+
+
 def test_odd_rows(spark):
     kept = [None, "", "number 4539578763621487 and 999.1.1.1, 2001-02-30, 123456789", "word " * 100_000]
     assert run(spark, kept) == {i: (t, 0) for i, t in enumerate(kept)}
