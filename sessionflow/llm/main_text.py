@@ -32,7 +32,7 @@ INLINE = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that an article may use for its parts, so they leave no gap around them.
+#: Elements around the main text.  Inside another one they are its parts and leave no gap.
 SECTIONS = frozenset("article main".split())
 #: Furniture that stands around an article; other furniture may interrupt one.
 FRAME = frozenset("nav header footer menu".split())
@@ -63,7 +63,7 @@ def _is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
 
 
 def page_lines(html: str) -> list[str]:
-    """The page's text by line, with WINDOW blank lines where a frame stood or an article begins or ends."""
+    """The page's text by line, with WINDOW blank lines where a frame stood or an outermost article begins or ends."""
     lines: list[str] = []
     line: list[str] = []
     gap = [""] * WINDOW
@@ -93,8 +93,10 @@ def page_lines(html: str) -> list[str]:
         if name not in INLINE:
             end_line()
         if name in SECTIONS:
+            before = articles
             articles += -1 if closing and articles else 0 if closing else 1
-            lines += gap
+            if not (before and articles):
+                lines += gap
         elif not closing and _is_furniture(name, tag[3], articles > 0):
             end_line()
             if name in FRAME and not articles:

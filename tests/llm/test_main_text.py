@@ -23,6 +23,14 @@ def test_page_without_article_element():
     assert main_text(page) == "Title Short. Some more text."
 
 
+def test_parts_of_an_article_stay_together():
+    assert main_text("<main><h1>Title</h1><p>Lead</p><article><p>The longest part.</p></article></main>") == "Title Lead The longest part."
+    parts = "<article><h1>T</h1><article><p>One.</p></article><article><p>Two two.</p></article><p>End.</p></article>"
+    assert main_text(parts + "<article>Other</article>") == "T One. Two two. End."
+    comments = "<main><article>Text.</article><div id=comments><article class=comment-body>Me too, and more so.</article></div></main>"
+    assert main_text(comments) == "Text."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<nav>x</nav>"), (None, "u", "plain &amp; text"), (5, "u", "<p>" + "word " * 100_000)]
     found = {r.page_id: (r.url, r.text, r.n_chars) for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
