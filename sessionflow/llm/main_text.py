@@ -2,7 +2,8 @@
 
 Markup is stripped so that each block element starts a line, and elements
 that never belong to an article (menus, footers, scripts, forms and the
-like) are left out; those that frame one leave a gap of blank lines.  The text lengths in a sliding window of lines
+like) are left out; those that frame one leave a gap of blank lines, and so
+do the edges of an outermost article.  The text lengths in a sliding window of lines
 then show where text begins to surge and where it dives to nothing.  The
 stretch between such a surge and its dive that holds the most text is the
 main text.
@@ -11,7 +12,9 @@ main text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -20,11 +23,12 @@ from pyspark.sql import DataFrame
 #: Lines per window; a gap of as many blank lines lets a window's sum dive to 0.
 WINDOW = 3
 
-#: Elements whose content is never shown or never part of an article.
+#: Elements whose content is never shown or never text of an article.
 SKIPPED = frozenset(
-    "script style noscript template head title svg math iframe object canvas audio video map"
-    " nav footer aside form button select textarea dialog menu".split()
+    "script style noscript template head title svg math iframe object canvas audio video map button select textarea".split()
 )
+#: Elements beside the main text, even if they hold articles.
+BESIDE = frozenset("nav footer aside dialog menu".split())
 #: Elements within a line.  All others start a new line.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter nobr output q rp rt ruby"
@@ -38,28 +42,148 @@ SECTIONS = frozenset("article main".split())
 FRAME = frozenset("nav header footer menu".split())
 #: Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|header|masthead"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|header|masthead"
     r"|comments?|disqus|repl(?:y|ies)|cookies?|consent|notices?|gdpr|newsletter|subscribe|subscription|signup|login|popup|modal"
-    r"|social|shar(?:e|ing)|related|recommend\w*|widget|toolbar|pagination|pager|search|contentinfo|complementary|alert|hidden)"
-    r"(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"|social|shar(?:e|ing)|related|recommend\w*|widget|toolbar|pagination|pager|search|contentinfo|complementary|alert|hidden"
 )
+#: Words after one of these that only say which part or form of the furniture it is.
+PARTS = re.compile(
+    r"\d*|area|articles?|bar|blocks?|body|bottom|box|buttons?|cards?|container|content|cta|desktop|form|group|holder|icons?|inner|items?"
+    r"|label|left|links?|lists?|media|message|mobile|overlay|panel|posts?|primary|right|row|secondary|section|slot|stories|text|this"
+    r"|thread|title|top|units?|wrap|wrapper|xs|sm|md|lg|xl"
+)
+#: Words that make a name tell about the layout around furniture: has-sidebar, no-ads.
+LAYOUT = frozenset("has with no without".split())
+#: Words before "header" that make it the page's; any other header is that of a text.
+PAGE = frozenset("site page main global top".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Start tags that end an open paragraph, unless one of the elements in SCOPE lies between.
+ENDS_P = HEADINGS | frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form header hgroup"
+    " hr li main menu nav ol p pre search section summary table ul".split()
+)
+SCOPE = ("table", "caption", "td", "th", "button", "object")
+#: Start tags that end an open element of these names, unless a list or table lies between.
+ENDS = {
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ("thead", "tbody", "tfoot")),
+}
+LISTS = ("ul", "ol", "menu", "dl", "table")
+#: Elements that may stand in a head; any other one ends it.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 RAW = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "textarea", "title", "noscript")}
 
 
-def _is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
-    if name in SKIPPED or (name == "header" and not inside_article):
-        return True
-    if not attributes or name in ("html", "body", *SECTIONS):
+@lru_cache(1 << 16)
+def _names_furniture(names: str, inside: bool) -> bool:
+    """Whether one of the names, by its last word that says what it is, means furniture."""
+    for name in names.lower().split():
+        words = re.split("[_-]+", name)
+        while len(words) > 1 and PARTS.fullmatch(words[-1]) and not FURNITURE.fullmatch(words[-1]):
+            words.pop()
+        if FURNITURE.fullmatch(words[-1]) and LAYOUT.isdisjoint(words):
+            if words[-1] != "header" or not (inside or set(words[:-1]) - PAGE):
+                return True
+    return False
+
+
+def _marked(name: str, attributes: str, inside: bool) -> bool:
+    """Whether the attributes hide an element or name it as furniture."""
+    if not attributes:
         return False
     if HIDDEN.search(attributes):
         return True
-    return any(FURNITURE.search("".join(m)) for m in NAMED.findall(attributes))
+    heading = name in HEADINGS  # its id repeats its words
+    named = [(m[0].lower(), "".join(m[1:])) for m in NAMED.findall(attributes)]
+    return any(_names_furniture(value, inside or heading) for kind, value in named if not (heading and kind == "id"))
+
+
+def _is_furniture(name: str, attributes: str, inside: bool, holds: int) -> bool:
+    if name in SKIPPED:
+        return True
+    if holds > (name in BESIDE) or name in ("html", "body"):
+        return False
+    return name in BESIDE or name == "form" or (name == "header" and not inside) or _marked(name, attributes, inside)
+
+
+def _parse(html: str) -> tuple[list[tuple[int, int, str, bool, str]], list[int], list[int]]:
+    """The tags of a page, where their elements end, and what these hold.
+
+    A tag is its start, end, name (empty for a comment), whether it closes,
+    and its attributes.  An element ends at the tag of the number given, which
+    may be one that ends it implicitly; 0 stands for no content.  It holds 2
+    for a main element, 1 for an article that may be the main text, 0 for none.
+    """
+    tags: list[tuple[int, int, str, bool, str]] = []
+    ends: list[int] = []
+    holds: list[int] = []
+    opened: list[int] = []  # tags of the open elements
+    depths: dict[str, list[int]] = defaultdict(list)  # where in `opened` each name stands; "" for all that are no INLINE
+    led: set[int] = set()  # main elements, and -1 for the page, that have had an article
+    at = 0
+
+    def last(names: tuple[str, ...]) -> int:
+        return max([depths[n][-1] for n in names if depths[n]], default=-1)
+
+    def close(depth: int, by: int) -> None:
+        while len(opened) > depth:
+            i = opened.pop()
+            ends[i] = ends[i] or by
+            for key in (tags[i][2], ""):
+                if depths[key] and depths[key][-1] == len(opened):
+                    depths[key].pop()
+
+    while tag := TAG.search(html, at):
+        at, name, closing, attributes = tag.end(), (tag[2] or "").lower(), bool(tag[1]), tag[3] or ""
+        if name in RAW and not closing:
+            end = RAW[name].search(html, at)
+            at = end.end() if end else len(html)
+        number = len(tags)
+        tags.append((tag.start(), at, name, closing, attributes))
+        ends.append(0)
+        holds.append(0)
+        if not name:
+            continue
+        if closing:
+            if depths[name]:
+                depth = depths[name][-1]
+                if name in INLINE and depth < last(("",)):
+                    ends[opened[depth]] = number  # the blocks that began in it go on
+                    depths[name].pop()
+                else:
+                    close(depth, number)
+            continue
+        if depths["head"] and name not in IN_HEAD:
+            close(depths["head"][-1], number)
+        if name in ENDS_P and last(("p",)) > last(SCOPE):
+            close(depths["p"][-1], number)
+        if name in ENDS and last(ENDS[name]) > last(LISTS):
+            close(last(ENDS[name]), number)
+        if name in SECTIONS:
+            around = last(("main", "article"))
+            around = opened[around] if around >= 0 else -1
+            first = around not in led and (around < 0 or tags[around][2] == "main")
+            if name == "main" or first or (around < 0 and not _marked(name, attributes, True)):
+                level = 2 if name == "main" else 1
+                holds[number] = level
+                for i in reversed(opened):
+                    if holds[i] >= level:
+                        break
+                    holds[i] = level
+            if name == "article":
+                led.add(around)
+        if name not in VOID and name not in RAW and not attributes.endswith("/"):
+            depths[name].append(len(opened))
+            if name not in INLINE:
+                depths[""].append(len(opened))
+            opened.append(number)
+    close(0, len(tags))
+    return tags, ends, holds
 
 
 def page_lines(html: str) -> list[str]:
@@ -67,8 +191,9 @@ def page_lines(html: str) -> list[str]:
     lines: list[str] = []
     line: list[str] = []
     gap = [""] * WINDOW
-    skipped: list[str] = []  # open elements from the outermost skipped one inwards
-    articles, at = 0, 0
+    tags, ends, holds = _parse(html)
+    i, at = 0, 0
+    article_end = -1  # tag that ends the outermost article
 
     def end_line() -> None:
         text = " ".join(unescape("".join(line)).split())
@@ -76,38 +201,35 @@ def page_lines(html: str) -> list[str]:
         if text:
             lines.append(text)
 
-    while tag := TAG.search(html, at):
-        if not skipped:
-            line.append(html[at : tag.start()])
-        at = tag.end()
-        if not tag[2]:
-            continue
-        name, closing = tag[2].lower(), bool(tag[1])
-        if skipped:
-            if closing and name in skipped:
-                while skipped.pop() != name:
-                    pass
-            elif not closing and name not in VOID and not tag[3].endswith("/") and name == skipped[0]:
-                skipped.append(name)
-            continue
-        if name not in INLINE:
+    while i < len(tags):
+        start, end, name, closing, attributes = tags[i]
+        line.append(html[at:start])
+        at = end
+        if i >= article_end >= 0:
             end_line()
-        if name in SECTIONS:
-            before = articles
-            articles += -1 if closing and articles else 0 if closing else 1
-            if not (before and articles):
-                lines += gap
-        elif not closing and _is_furniture(name, tag[3], articles > 0):
+            lines += gap
+            article_end = -1
+        inside = article_end >= 0
+        if name and name not in INLINE:
+            end_line()
+        if not name or closing:
+            i += 1
+        elif name in SECTIONS and not inside:
+            lines += gap
+            article_end = ends[i] or -1
+            i += 1
+        elif _is_furniture(name, attributes, inside, holds[i]):
             end_line()
-            if name in FRAME and not articles:
+            if name in FRAME and not inside:
                 lines += gap
-            if name in RAW:
-                end = RAW[name].search(html, at)
-                at = end.end() if end else len(html)
-            elif name not in VOID and not tag[3].endswith("/"):
-                skipped.append(name)
-    if not skipped:
-        line.append(html[at:])
+            if ends[i]:
+                i = ends[i]
+                at = tags[i][0] if i < len(tags) else len(html)
+            else:
+                i += 1
+        else:
+            i += 1
+    line.append(html[at:])
     end_line()
     return lines
 

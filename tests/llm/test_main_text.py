@@ -31,6 +31,17 @@ def test_parts_of_an_article_stay_together():
     assert main_text(comments) == "Text."
 
 
+def test_layout_names_are_no_furniture():
+    page = """<form id=all><div class="content has-sidebar"><div class="search"><article><h2 class="section-header">Head</h2>
+    <section id="related-work"><p>Work.</p></section><div class="related-posts">Posts</div></article></div></div></form>"""
+    assert main_text(page) == "Head Work."
+
+
+def test_skipped_elements_end_where_html_ends_them():
+    assert main_text("<head><title>x</title><body><div><p class=ad>Buy<p>One.<p>Two.</div><p>Three.") == "One. Two. Three."
+    assert main_text("<ul><li class=share>Share<ul><li>x</ul><li>One<li>Two</ul><p>Three") == "One Two Three"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<nav>x</nav>"), (None, "u", "plain &amp; text"), (5, "u", "<p>" + "word " * 100_000)]
     found = {r.page_id: (r.url, r.text, r.n_chars) for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
