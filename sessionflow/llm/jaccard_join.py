@@ -274,7 +274,20 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
 
 
 def one_per_group(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """The documents without those that link, over any number of steps, to one of a smaller doc_id."""
-    groups = link_documents(docs, words, percent)
-    gone = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    """One row of each group of documents that link over any number of steps: the one with the smallest doc_id.
+
+    Rows that repeat a doc_id or have none count as documents of their own.
+    """
+    rows, ids = docs.select(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        groups = link_documents(docs, words, percent)
+        gone = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("gone"))
+        return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    # a number for each row, written down so that it stays the same
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    numbered = Stage(docs.sparkSession, "one-per-group").keep(numbered, "numbered")
+    groups = link_documents(numbered.select(F.col("row").alias("doc_id"), "doc.text"), words, percent)
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    known = numbered.select("row", order.alias("order")).join(groups, F.col("row") == F.col("doc_id"))
+    kept = known.groupBy("component_id").agg(F.min("order")["row"].alias("kept"))
+    return numbered.join(kept, F.col("row") == F.col("kept"), "left_semi").select("doc.*")

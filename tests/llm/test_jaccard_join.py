@@ -61,6 +61,14 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, part_shingles):
     assert kept == {d for d, (_, c) in found.items() if c == d}
 
 
+def test_one_row_stays_whatever_its_id(spark):
+    text, other = " ".join(map(str, range(50))), " ".join(map(str, range(100, 150)))
+    rows = [(None, text, "a", 1), (None, text, "b", 1), (5, text, "c", 1), (5, text, "d", 1), (None, other, "e", 1), (None, other, "e", 1)]
+    rows += [(7, None, "f", 1), (7, None, "f", 1)]
+    kept = one_per_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, other), (5, text), (7, ""), (7, "")]
+
+
 def test_odd_rows(spark):
     text = " ".join(map(str, range(50)))
     rows = [(None, text, None, 1), (5, text, None, 1), (5, text, None, 1), (9, text.replace("49", "x"), None, 1)]
