@@ -30,7 +30,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    return remove_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), window=10)
+    return remove_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), window=10, least=10)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

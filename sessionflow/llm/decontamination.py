@@ -136,8 +136,12 @@ def _scan(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame
     )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents in which no window of the benchmark occurs."""
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, least: int = 1) -> DataFrame:
+    """The documents in which no window of the benchmark occurs.
+
+    Items of fewer than `least` words are left out, as clean documents may hold all their words.
+    """
+    benchmark = benchmark.filter(F.size(_words(F.col("text"))) >= least)
     hit = find_benchmark_words(docs, benchmark, window).filter(F.size("hits") > 0)
     gone = hit.select(F.col("doc_id").alias("gone")).distinct()
     return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")

@@ -57,6 +57,13 @@ def test_same_hits_as_comparing_every_window(spark, monkeypatch, most_broadcast,
     assert kept == {d for d, (_, hits, _) in found.items() if not hits}
 
 
+def test_short_items_need_not_remove_documents(spark):
+    docs = spark.createDataFrame([(1, "well yes of course", "", 1), (2, "so it is one two three four", "", 1)], DOCS)
+    items = spark.createDataFrame([(1, "Yes"), (2, "one two three four")], ITEMS)
+    left = lambda **least: {r.doc_id for r in remove_contaminated(docs, items, window=4, **least).collect()}
+    assert left() == set() and left(least=4) == {1}
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c", "", 1), (None, "a b c", "", 1), (2, "x", "", 1)], DOCS)
     items = spark.createDataFrame([(None, "b c")], ITEMS)
