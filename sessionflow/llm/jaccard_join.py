@@ -1,8 +1,9 @@
-"""Join documents whose sets of word n-grams overlap enough, and group them.
+"""Group documents whose sets of word n-grams overlap enough.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches
-the threshold.  The search is exact: no link between different texts is lost,
-whatever the size of a group.
+the threshold.  The result is the groups that links form over any number of
+steps, not the links: of these the search only finds enough to join each group.
+The groups are exact, whatever their size.
 
 1. Each task hashes its texts and sends the shingles, packed in arrays, to
    buckets.  A bucket finds the shingles that stand in two or more documents
@@ -10,7 +11,7 @@ whatever the size of a group.
 2. A document can only link when enough of its shingles came back.  Of those
    it keeps the rarest few: two linked documents must share one of them, so
    the components over shared rare shingles are blocks that no link leaves.
-3. Within a block a T-occurrence search finds the links.  A document's short
+3. Within a block a T-occurrence search finds links that join its groups.  A document's short
    inverted lists are merged into counts.  Only documents that the long lists
    can still lift to the required overlap are looked up in these, by binary
    search (DivideSkip).
