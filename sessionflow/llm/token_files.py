@@ -21,6 +21,7 @@ are the ones it adds.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -43,6 +44,8 @@ REMEMBERED_WORDS = 700_000
 #: Stands for a document without an id.
 NO_ID = -(1 << 63)
 
+#: A capital with a character behind it that may be an accent.  Some accents join only the small letter.
+_ACCENTED = re.compile(rb"[A-Z][\x80-\xff]")
 _BLOCK = "<4sIII"
 _END = "<II4s"
 
@@ -165,18 +168,22 @@ class WordEncoder:
         self.ids.append(every)
         self.total += len(every)
 
-    def _key(self, text: str) -> bytes:
-        """The text in lower case where that changes no id, so that fewer words differ."""
+    def _split(self, text: str) -> list[bytes]:
+        """The words between ASCII white space, in lower case where that changes no id, so that fewer words differ."""
         raw = text.encode()
         low = raw.lower() if self.lowers else raw
-        return raw if any(s in low for s in self.special) else low
+        if any(s in low for s in self.special):
+            return raw.split()
+        if self.lowers and _ACCENTED.search(raw):
+            return [w if _ACCENTED.search(w) else w.lower() for w in raw.split()]
+        return low.split()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
             return self._whole(texts)
         if len(self.known) > REMEMBERED_WORDS:
             self.forget()
-        split = [self._key(t).split() for t in texts]  # at ASCII white space
+        split = [self._split(t) for t in texts]
         words = list(chain.from_iterable(split))
         if new := set(words) - self.known.keys():
             marked = {w for w in new if self.mark and self.mark.encode() in w}

@@ -38,6 +38,13 @@ def test_word_by_word_equals_whole_texts(tokenizer_json):
         assert [e.tolist() for e in encoder.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_capitals_with_accents(tokenizer_json):
+    texts = [f"One {c}{mark}x Two" for c in "JTHYWA" for mark in "\u030c\u0308\u0331\u030a\u0323\u030c"]
+    plain = Tokenizer.from_str(tokenizer_json)
+    found = WordEncoder(tokenizer_json, by_word=True).encode(texts)
+    assert [e.tolist() for e in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_files_hold_every_document(spark, tmp_path, tokenizer_json):
     texts = {None: "no id", 3: "One two", 7: None, 5: "", 9: "word " * 70_000, -4: "é!"}
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, file int")
