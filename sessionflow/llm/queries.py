@@ -12,10 +12,12 @@ from sessionflow.llm.jaccard_join import link_documents
 from sessionflow.llm.main_text import extract_main_text
 from sessionflow.llm.mixing import mixture_plan
 from sessionflow.llm.pseudonyms import pseudonymize
+from sessionflow.llm.repeats import remove_repeats
 from sessionflow.llm.secrets import find_secrets
 from sessionflow.llm.staging import Stage
 from sessionflow.llm.token_files import read_token_files, write_token_files
 from sessionflow.llm.toxicity import score_toxicity, train_toxicity
+from sessionflow.llm.whitening import whiten
 from sessionflow.session import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -93,3 +95,14 @@ def tokenize_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token files of all documents, read back."""
     return tokenize_documents(spark, _table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of what is left."""
+    kept = remove_repeats(_table(spark, sf_dir, "documents"), words=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whiten(_table(spark, sf_dir, "embeddings"), components=4)

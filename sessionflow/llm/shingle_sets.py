@@ -45,9 +45,9 @@ def _hash_words(part: bytes) -> np.ndarray:
     return _mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One hash per word between white space, A-Z in lower case."""
-    raw = text.encode().lower()
+def word_hashes(text: str, lower: bool = True) -> np.ndarray:
+    """One hash per word between white space, with A-Z in lower case unless told otherwise."""
+    raw = text.encode().lower() if lower else text.encode()
     if len(raw) <= _SLICE:
         return _hash_words(raw)
     found, at = [], 0
