@@ -26,7 +26,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, groupby
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -122,6 +122,18 @@ class TokenFile:
         return unpack(self.data[at : at + (ids * bits + 7) // 8], bits, first, count)
 
 
+class _Numbers(dict):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __init__(self):
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
@@ -143,14 +155,14 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = _Numbers()
         self.starts, self.ids, self.total = [np.zeros(1, np.int64)], [], 0
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes], joined: bool = True) -> None:
-        """Encode new words, many to a text with a mark between them."""
+        """Keep the ids of new words, in the order of their numbers; many are encoded as one text with a mark between them."""
         texts = [w.decode() for w in words]
         if self.mark and joined:
             between = f" {self.mark} "
@@ -162,8 +174,6 @@ class WordEncoder:
         else:
             each = self._whole(texts)
             sizes, every = np.array([len(x) for x in each]), np.concatenate(each)
-        for n, w in enumerate(words, len(self.known)):
-            self.known[w] = n
         self.starts.append(self.total + np.cumsum(sizes))
         self.ids.append(every)
         self.total += len(every)
@@ -174,7 +184,7 @@ class WordEncoder:
         low = raw.lower() if self.lowers else raw
         if any(s in low for s in self.special):
             return raw.split()
-        if self.lowers and _ACCENTED.search(raw):
+        if self.lowers and (b"\xcc" in raw or b"\xcd" in raw):  # the accents that join a letter begin with these
             return [w if _ACCENTED.search(w) else w.lower() for w in raw.split()]
         return low.split()
 
@@ -185,17 +195,16 @@ class WordEncoder:
             self.forget()
         split = [self._split(t) for t in texts]
         words = list(chain.from_iterable(split))
-        if new := set(words) - self.known.keys():
-            marked = {w for w in new if self.mark and self.mark.encode() in w}
-            if plain := list(new - marked):
-                self._learn(plain)
-            if marked:
-                self._learn(list(marked), joined=False)
+        n = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if self.known.new:
+            mark = (self.mark or " ").encode()  # no word holds a space
+            for marked, new in groupby(self.known.new, lambda w: mark in w):
+                self._learn(list(new), joined=not marked)
+            self.known.new.clear()
         if len(self.starts) > 1:
             self.starts, self.ids = [np.concatenate(self.starts)], [np.concatenate(self.ids)]
         if not words:
             return [np.empty(0, np.uint32) for _ in texts]
-        n = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         first = self.starts[0][n]
         size = self.starts[0][n + 1] - first
         ends = np.cumsum(size)
