@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,19 @@ from sessionflow.operators.sessions import gap_sessions as gap_sessions_of
 from sessionflow.plans.inputs import EVENT_MESSAGES, EVENT_ROWS, table
 from sessionflow.plans.sql_common import DECODED_MESSAGES, TYPED_EVENT_ROWS, ZONES, session_features_sql, timed
 from sessionflow.schemas import SESSION_KEY
-from sessionflow.session import fresh_dir, input_bytes, shared_dir
+from sessionflow.session import fresh_dir, input_bytes
 from sessionflow.sources.files import (
     DEFAULT_FORMAT,
     append_table,
     delete_path,
-    overwrite_table,
+    list_names,
+    move_files,
     path_exists,
     read_event_csv,
     read_table,
+    replace_table,
 )
+from sessionflow.sources.versions import create_once
 
 
 def typed_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +92,11 @@ def build_features_table(
 ) -> DataFrame:
     """Rebuild the feature table from raw events, replace it, and show a preview.
 
-    The whole table is replaced, so sessions no longer in the events vanish.
+    The whole table is replaced in one step, so sessions no longer in the
+    events vanish and readers never find it missing or half written.
     The written table is read back for the preview and returned.
     """
-    overwrite_table(feat.session_features(events), features_path, fmt)
+    replace_table(feat.session_features(events), features_path, fmt)
     written = read_table(spark, features_path, fmt)
     if preview_rows:
         show_preview(written, preview_rows)
@@ -138,14 +143,13 @@ def choose_buckets(spark: SparkSession, events_path: str) -> int:
 
 
 def _bucketed(partials: DataFrame, buckets: int) -> DataFrame:
-    return partials.withColumn(BUCKET, F.pmod(F.xxhash64(SESSION_KEY), F.lit(int(buckets))).cast("int"))
+    number = F.pmod(F.xxhash64(SESSION_KEY), F.lit(int(buckets))).cast("int")
+    return partials.withColumn("buckets", F.lit(int(buckets))).withColumn(BUCKET, number)
 
 
-def _write_buckets(df: DataFrame, path: str, fmt: str, dynamic: bool) -> None:
-    writer = df.write.format(fmt).mode("overwrite").partitionBy(BUCKET)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+def _write_buckets(df: DataFrame, path: str) -> None:
+    """Replace the buckets that `df` holds and leave the others; writing the same again changes nothing."""
+    df.write.mode("overwrite").partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def state_path_of(features_path: str) -> str:
@@ -153,62 +157,105 @@ def state_path_of(features_path: str) -> str:
     return f"{features_path.rstrip('/')}__state"
 
 
+def refreshes_path_of(features_path: str) -> str:
+    """Where a refreshed feature table keeps the ledger of its arrivals."""
+    return f"{features_path.rstrip('/')}__refreshes"
+
+
+#: Steps of a refresh that write, in order.  From `decide` on, a refresh that broke off is finished by the next.
+REFRESH_STEPS = ("stage events", "stage state", "decide", "append events", "write state", "write features", "finish")
+
+
 def refresh_features(
     spark: SparkSession,
     events_path: str,
     features_path: str,
     arrival: DataFrame,
-    fmt: str = DEFAULT_FORMAT,
+    arrival_id: str | None = None,
     buckets: int | None = None,
+    on_step: Callable[[str], None] = lambda step: None,
 ) -> DataFrame:
-    """Merge a new arrival of raw events into the feature table.
+    """Merge a new arrival of raw events into the feature table; safe to repeat after a failure.
 
     The arrival is appended to the raw events table.  Beside the feature
     table lies its mergeable per-session state, both stored in `buckets`
     folders by a hash of the session key.  The arrival is reduced to its own
-    per-session state, merged into the buckets it touches (a full outer join
-    on the key), and only those buckets of the state and feature tables are
-    rewritten; other sessions stay, new ones are inserted, and the result
-    equals a full rebuild.  The bucket count is fixed when the state is first
-    built: `buckets`, or one per gigabyte of raw events; it is kept beside
-    the state and reused by every later refresh.  The cost is that of the arrival and the touched
-    buckets, not of all events.  The merged buckets are staged in the shared
-    checkpoint folder before they replace the old ones, since they are
-    computed from them.  A first refresh, with no state yet, builds both
-    tables from the whole raw events table.
+    per-session state and merged into the buckets it touches (a full outer
+    join on the key); only those buckets of the state and feature tables are
+    rewritten, and the result equals a full rebuild.  The bucket count is
+    fixed when the state is first built: `buckets`, or one per gigabyte of
+    raw events.  A first refresh builds the state from the whole raw events
+    table and the arrival.
+
+    A ledger beside the table makes each arrival count once.  The new events
+    and the merged buckets are staged there first.  A refresh that breaks off
+    before both are complete has changed nothing; one that breaks off later is
+    finished from the staged files by the next call, whose steps can all be
+    repeated.  A call with the `arrival_id` of a finished refresh adds
+    nothing; without an id, every call counts as a new arrival.  `on_step` is
+    called with the name of each step that is done (see `REFRESH_STEPS`).
+    One refresh of a table may run at a time.  All tables are Parquet.
     """
-    state_path = state_path_of(features_path)
-    buckets_path = f"{state_path}_buckets"
-    keep = (BUCKET,)
-    arrival = arrival.persist()
-    try:
-        append_table(arrival, events_path, fmt)
-        if not path_exists(spark, state_path):
+    ledger = refreshes_path_of(features_path)
+    for entry in _open_refreshes(spark, ledger):
+        _finish_refresh(spark, entry, events_path, features_path, on_step)
+    name = hashlib.sha256((arrival_id or uuid.uuid4().hex).encode()).hexdigest()[:32]
+    if not path_exists(spark, f"{ledger}/finished/{name}"):
+        entry = f"{ledger}/staged/{name}-{uuid.uuid4().hex[:8]}"
+        arrival.write.parquet(f"{entry}/events")
+        on_step("stage events")
+        _stage_state(spark, entry, events_path, state_path_of(features_path), buckets)
+        on_step("stage state")
+        create_once(spark, f"{ledger}/decided/{entry.rsplit('/', 1)[1]}")
+        on_step("decide")
+        _finish_refresh(spark, entry, events_path, features_path, on_step)
+        delete_path(spark, entry)
+    return read_table(spark, features_path).drop(BUCKET)
+
+
+def _open_refreshes(spark: SparkSession, ledger: str) -> list[str]:
+    """Staged refreshes that were decided but not finished: one at most, as each call ends them first."""
+    finished = set(list_names(spark, f"{ledger}/finished"))
+    decided = list_names(spark, f"{ledger}/decided")
+    return [f"{ledger}/staged/{entry}" for entry in decided if entry.split("-")[0] not in finished]
+
+
+def _stage_state(spark: SparkSession, entry: str, events_path: str, state_path: str, buckets: int | None) -> None:
+    """Stage the state of the buckets that the staged events touch, as it will be with them."""
+    arrival = spark.read.parquet(f"{entry}/events")
+    if path_exists(spark, state_path):
+        # The bucket count goes with every row, so the state needs no file beside it.
+        state = spark.read.parquet(state_path)
+        known = state.select("buckets").first()
+        incoming = _bucketed(feat.session_partials(arrival), known["buckets"] if known else buckets or 1)
+        # At most one value per bucket: the folders this arrival touches.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        current = state.where(F.col(BUCKET).isin(touched))
+    else:
+        if path_exists(spark, events_path):
             buckets = buckets or choose_buckets(spark, events_path)
-            spark.createDataFrame([(int(buckets),)], "buckets int").write.mode("overwrite").parquet(buckets_path)
-            state = _bucketed(feat.session_partials(read_table(spark, events_path, fmt)), buckets)
-            _write_buckets(state, state_path, fmt, dynamic=False)
-            features = feat.features_from_partials(read_table(spark, state_path, fmt), keep)
-            _write_buckets(features, features_path, fmt, dynamic=False)
-            return read_table(spark, features_path, fmt).drop(BUCKET)
-        buckets = read_table(spark, buckets_path).first()["buckets"]
-        # One row per session of the arrival, used twice below.
-        incoming = _bucketed(feat.session_partials(arrival), buckets).persist()
-        try:
-            # At most `buckets` values: the folders this arrival touches.
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            current = read_table(spark, state_path, fmt).where(F.col(BUCKET).isin(touched))
-            staging = f"{shared_dir(spark)}/staging-{uuid.uuid4().hex}"
-            _write_buckets(feat.merge_partials(current, incoming, keep), staging, fmt, dynamic=False)
-        finally:
-            incoming.unpersist()
-    finally:
-        arrival.unpersist()
-    staged = read_table(spark, staging, fmt)
-    _write_buckets(staged, state_path, fmt, dynamic=True)
-    _write_buckets(feat.features_from_partials(staged, keep), features_path, fmt, dynamic=True)
-    delete_path(spark, staging)
-    return read_table(spark, features_path, fmt).drop(BUCKET)
+            arrival = read_table(spark, events_path).unionByName(arrival)
+        incoming = _bucketed(feat.session_partials(arrival), buckets or choose_buckets(spark, f"{entry}/events"))
+        current = incoming.limit(0)
+    merged = feat.merge_partials(current, incoming, keep=("buckets", BUCKET))
+    merged.write.partitionBy(BUCKET).parquet(f"{entry}/state")
+
+
+def _finish_refresh(
+    spark: SparkSession, entry: str, events_path: str, features_path: str, on_step: Callable[[str], None]
+) -> None:
+    """Bring a decided refresh into the tables; each step may have been done before, wholly or in part."""
+    ledger, name = refreshes_path_of(features_path), entry.rsplit("/", 1)[1]
+    move_files(spark, f"{entry}/events", events_path, prefix=f"{name}-")
+    on_step("append events")
+    if any(n.startswith(f"{BUCKET}=") for n in list_names(spark, f"{entry}/state")):
+        state = spark.read.parquet(f"{entry}/state")
+        _write_buckets(state, state_path_of(features_path))
+        on_step("write state")
+        _write_buckets(feat.features_from_partials(state, (BUCKET,)), features_path)
+        on_step("write features")
+    create_once(spark, f"{ledger}/finished/{name.split('-')[0]}")
+    on_step("finish")
 
 
 # What the jobs above compute, restated in SQL over the input tables.

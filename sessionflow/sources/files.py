@@ -7,14 +7,13 @@ Parquet and CSV are exercised in this repository's tests.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators.events import select_event_fields
-from sessionflow.session import shared_dir
+from sessionflow.sources.versions import current_version, publish_version
 
 DEFAULT_FORMAT = "parquet"
 
@@ -77,39 +76,39 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """The current contents of a table."""
-    return spark.read.format(fmt).load(path)
+    """The current contents of a table, also of one that `replace_table` keeps in versions."""
+    version = current_version(spark, path.rstrip("/")) if fmt == DEFAULT_FORMAT and "*" not in path else None
+    return spark.read.format(fmt).load(version or path)
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Replace the whole table; rows of the previous contents disappear.
 
-    With Parquet the replace is not atomic: readers during the write may see
-    an empty or partial table (Delta gives an atomic replace).  `df` must not
-    read from `path`; use `replace_table` for that.
+    With Parquet, readers during the write may see an empty or partial table,
+    and `df` must not read from `path`; `replace_table` has neither limit.
     """
     df.write.format(fmt).mode("overwrite").save(path)
 
 
 def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Add the rows of `df` to the table, creating it when absent."""
+    """Add the rows of `df` to the table, creating it when absent; tables kept in versions are only replaced."""
+    if fmt == DEFAULT_FORMAT and current_version(df.sparkSession, path.rstrip("/")):
+        raise ValueError(f"{path} is kept in versions: replace it instead")
     df.write.format(fmt).mode("append").save(path)
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Replace a table with a result computed from that same table.
+    """Replace the whole table in one step; `df` may read from the table itself.
 
-    The result is first written as a staged table in the session's shared
-    checkpoint folder, which cuts its lineage to the old files; the table is
-    then replaced from the staged files, and the staged copy, made by this
-    call, is removed.  If the job dies during the replace, the staged copy
-    still holds the complete result.
+    Readers that use `read_table` see the old table or the new one, whole, and
+    a failed write changes nothing.  Parquet tables are kept in versions for
+    this (see `sessionflow.sources.versions`); other formats, such as Delta,
+    bring an atomic overwrite of their own.
     """
-    spark = df.sparkSession
-    staging = f"{shared_dir(spark)}/staging-{uuid.uuid4().hex}"
-    df.write.format(fmt).save(staging)
-    overwrite_table(read_table(spark, staging, fmt), path, fmt)
-    delete_path(spark, staging)
+    if fmt == DEFAULT_FORMAT:
+        publish_version(df, path.rstrip("/"))
+    else:
+        overwrite_table(df, path, fmt)
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
@@ -125,3 +124,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder, sorted; none when there is no such folder."""
+    if not path_exists(spark, folder):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the data files of one folder into another, with `prefix` before their names.
+
+    Files moved by an earlier call that broke off are no longer in `source`,
+    so a repeated call moves the rest and none arrives twice.
+    """
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = make(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(make(target))
+    for name in list_names(spark, source):
+        if not name.startswith(("_", ".")) and not fs.rename(make(f"{source}/{name}"), make(f"{target}/{prefix}{name}")):
+            raise RuntimeError(f"could not move {name} from {source} to {target}")

@@ -29,7 +29,7 @@ from sessionflow.operators.features import (
     session_value,
 )
 from sessionflow.schemas import CART, FEATURE_SCHEMA, SESSION_KEY, VIEW
-from sessionflow.sources.files import overwrite_table, read_table
+from sessionflow.sources.files import replace_table, read_table
 from sessionflow.streaming.ingest import AVAILABLE_NOW
 
 BATCH_COLUMN = "batch_id"
@@ -88,5 +88,5 @@ def compact_feature_changes(spark: SparkSession, changes_path: str, features_pat
     row per session, instead of resolving the whole log.  It is one
     aggregation on the session key, and the stream keeps running meanwhile.
     """
-    overwrite_table(read_feature_changes(spark, changes_path), features_path)
+    replace_table(read_feature_changes(spark, changes_path), features_path)
     return read_table(spark, features_path)

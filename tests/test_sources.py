@@ -1,19 +1,21 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from sessionflow import cli
 from sessionflow.operators.features import features_from_partials, merge_partials, session_features, session_partials
-from sessionflow.plans.features import choose_buckets, refresh_features
+from sessionflow.plans.features import REFRESH_STEPS, choose_buckets, refresh_features
 from sessionflow.plans.scoring import score_feature_table
 from sessionflow.schemas import MESSAGE_SCHEMA
 from sessionflow.session import shared_dir, state_partitions, state_partitions_for, work_dir
 from sessionflow.sources.files import overwrite_table, read_event_csv, read_table, replace_table
 from sessionflow.sources.messages import publish_messages, read_messages
 from sessionflow.sources.models import ModelNotFoundError
+from sessionflow.sources.versions import claim_number, old_versions
 from sessionflow.functions.codec import decode_payload, encode_events
 from tests.rows import events_df, feature_dict
 
@@ -55,6 +57,64 @@ def test_refresh_in_three_arrivals_equals_a_rebuild(spark, tmp_path):
     assert feature_dict(out) == feature_dict(session_features(everything))
 
 
+@pytest.mark.parametrize("first", [True, False])
+@pytest.mark.parametrize("step", REFRESH_STEPS)
+def test_refresh_after_a_break_equals_a_rebuild(spark, tmp_path, step, first):
+    def stop(done):
+        if done == step:
+            raise InterruptedError(done)
+
+    events = events_df(spark).coalesce(2)
+    early, late = events.where("user_id <= 4 or price = 3.5"), events.where("not (user_id <= 4 or price = 3.5)")
+    paths = str(tmp_path / "events"), str(tmp_path / "features")
+    if not first:
+        refresh_features(spark, *paths, early, "early", buckets=3)
+    arrival = events if first else late
+    with pytest.raises(InterruptedError):
+        refresh_features(spark, *paths, arrival, "late", buckets=3, on_step=stop)
+    for _ in range(2):  # the second repeat finds nothing left to do
+        out = refresh_features(spark, *paths, arrival, "late", buckets=3)
+        assert feature_dict(out) == feature_dict(session_features(events))
+        assert read_table(spark, paths[0]).count() == events.count()
+
+
+def test_refresh_finishes_the_one_before(spark, tmp_path):
+    def stop(done):
+        if done == "write state":
+            raise InterruptedError(done)
+
+    rows = events_df(spark)
+    paths = str(tmp_path / "events"), str(tmp_path / "features")
+    with pytest.raises(InterruptedError):
+        refresh_features(spark, *paths, rows.where("user_id <= 4"), on_step=stop)
+    out = refresh_features(spark, *paths, rows.where("user_id > 4"))
+    assert feature_dict(out) == feature_dict(session_features(rows))
+    assert feature_dict(refresh_features(spark, *paths, rows.limit(0))) == feature_dict(out)
+
+
+def test_replace_is_whole_or_not_at_all(spark, tmp_path):
+    path = str(tmp_path / "t")
+    old, new = spark.range(10), spark.range(1000).repartition(4)
+    replace_table(old, path)
+    reader = read_table(spark, path)
+    broken = new.select(F.when(F.col("id") == 900, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        replace_table(broken, path)
+    assert read_table(spark, path).count() == 10
+    replace_table(new, path)
+    assert (read_table(spark, path).count(), reader.count()) == (1000, 10)
+    replace_table(read_table(spark, path).where("id < 5"), path)
+    assert read_table(spark, path).count() == 5
+    assert len(old_versions(spark, path)) == 3
+
+
+def test_a_number_goes_to_one_caller(spark, tmp_path):
+    folder = str(tmp_path / "claimed")
+    with ThreadPoolExecutor(8) as pool:
+        found = list(pool.map(lambda _: claim_number(spark, folder), range(40)))
+    assert sorted(found) == list(range(1, 41))
+
+
 def test_partials_merge_like_the_whole(spark):
     events = events_df(spark)
     rows = events.collect()
