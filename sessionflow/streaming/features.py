@@ -29,7 +29,7 @@ from sessionflow.operators.features import (
     session_value,
 )
 from sessionflow.schemas import CART, FEATURE_SCHEMA, SESSION_KEY, VIEW
-from sessionflow.sources.files import replace_table, read_table
+from sessionflow.sources.files import read_table, replace_table
 from sessionflow.streaming.ingest import AVAILABLE_NOW
 
 BATCH_COLUMN = "batch_id"
