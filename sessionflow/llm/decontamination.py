@@ -143,5 +143,5 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     benchmark = benchmark.filter(F.size(_words(F.col("text"))) >= least)
     hit = find_benchmark_words(docs, benchmark, window).filter(F.size("hits") > 0)
-    gone = hit.select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    gone = hit.select("doc_id").distinct().alias("hit")
+    return docs.alias("kept").join(gone, F.col("kept.doc_id").eqNullSafe(F.col("hit.doc_id")), "left_anti")

@@ -282,8 +282,8 @@ def one_per_group(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFra
     rows, ids = docs.select(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
     if rows == ids:
         groups = link_documents(docs, words, percent)
-        gone = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("gone"))
-        return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+        gone = groups.filter("component_id <> doc_id").select("doc_id").alias("copy")
+        return docs.alias("kept").join(gone, F.col("kept.doc_id") == F.col("copy.doc_id"), "left_anti")
     # a number for each row, written down so that it stays the same
     numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
     numbered = Stage(docs.sparkSession, "one-per-group").keep(numbered, "numbered")
