@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from sessionflow.schemas import EVENT_FIELDS, EVENT_SCHEMA, TEXT_FIELDS
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_NOT_A_NUMBER = "NaN|INF|Infinity"
 # A body is parsed as the first of two elements of an array; the second marks the end.
 _END = "_end"
 _WITH_END = T.ArrayType(T.StructType([*EVENT_SCHEMA.fields, T.StructField(_END, T.IntegerType())]))
@@ -51,8 +52,15 @@ def parse_payload(value: Column) -> Column:
 
 
 def payload_status(value: Column, parsed: Column) -> Column:
-    """NULL when the body is one complete JSON object, else the reason it is not."""
+    """NULL when the body is one complete JSON object, else the reason it is not.
+
+    A bare NaN or Infinity is no JSON, but the parse that reads the strings
+    "NaN" and "Infinity" as prices takes it.  Bodies with such a word must
+    also have keys for Spark's strict key reader.
+    """
+    text = _text(value)
     is_object = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
+    is_object &= ~text.rlike(_NOT_A_NUMBER) | F.json_object_keys(text).isNotNull()
     return (
         F.when(value.isNull(), F.lit(REASON_NULL))
         .when(F.length(value) == 0, F.lit(REASON_EMPTY))

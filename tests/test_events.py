@@ -184,3 +184,17 @@ def test_only_one_complete_object_is_a_body(spark):
     df = spark.createDataFrame([(i, b.encode()) for i, b in enumerate(good + bad)], "i int, value binary")
     found = {r["i"]: r["reason"] for r in undecodable(df, keep=("i",)).collect()}
     assert found == {i: "malformed" for i in range(len(good), len(good + bad))}
+
+
+def test_bare_nan_is_no_json(spark):
+    bodies = {
+        '{"price":NaN}': True,
+        '{"price":-Infinity,"event_type":"view"}': True,
+        '{"price":"NaN"}': False,
+        '{"event_type":"NaN","price":2}': False,
+        '{"event_type":"Infinity","price":INF}': True,
+    }
+    df = spark.createDataFrame([(b, b.encode()) for b in bodies], "body string, value binary")
+    assert {r.body for r in undecodable(df, keep=("body",)).collect()} == {b for b, bad in bodies.items() if bad}
+    decoded = {r.body: r.price for r in decode_payload(df, keep=("body",)).collect()}
+    assert math.isnan(decoded['{"price":"NaN"}']) and decoded['{"price":NaN}'] is None
