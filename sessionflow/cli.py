@@ -12,9 +12,10 @@ Jobs that move events read a topic or event files and write to ``--to``:
     python -m sessionflow ingest shop_events --source kafka --option kafka.bootstrap.servers=HOST:9092 --to ...
     python -m sessionflow ingest_files /incoming --to /lake/events --checkpoint /lake/state/files
     python -m sessionflow publish_csv /incoming --to /topics/shop
+    python -m sessionflow live_flow /topics/shop --to /lake/live --models /lake/models --every "10 seconds"
 
-With ``--every`` the two ingest jobs run until they are stopped; without it
-they take what is there and end.
+With ``--every`` the ingest jobs and the live flow run until they are stopped;
+without it they take what is there and end.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.plans import activity, events, features, flow, quality, scoring, streams, training
+from sessionflow.plans.live import start_live_flow
 from sessionflow.sources.messages import FILES, KAFKA, read_messages
+from sessionflow.sources.models import load_model
 from sessionflow.streaming.ingest import run_until_idle, start_ingest
 from sessionflow.streaming.new_files import start_file_ingest
 
@@ -79,6 +82,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "scoring_drift_report": activity.scoring_drift_report,
     "choose_purchase_threshold": activity.choose_purchase_threshold,
     "stream_hourly_activity": activity.stream_hourly_activity,
+    "user_history_features": activity.user_history_features,
+    "backtest_by_week": training.backtest_by_week,
 }
 
 
@@ -87,6 +92,15 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     run_until_idle(start_ingest(messages, args.to, args.checkpoint, trigger=_trigger(args)))
 
 
+def _live_flow(spark: SparkSession, args: argparse.Namespace) -> None:
+    model = load_model(spark, args.models)
+    queries = start_live_flow(spark, args.data_dir, args.to, model, _trigger(args), args.source, _options(args))
+    if args.every:
+        spark.streams.awaitAnyTermination()  # raises the failure of the stream that ended
+    for query in queries:
+        run_until_idle(query)
+
+
 def _ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
     run_until_idle(start_file_ingest(spark, args.data_dir, args.to, args.checkpoint, trigger=_trigger(args)))
 
@@ -107,6 +121,7 @@ def _backfill_features(spark: SparkSession, args: argparse.Namespace) -> None:
 MOVES: dict[str, Callable[[SparkSession, argparse.Namespace], None]] = {
     "ingest": _ingest,
     "ingest_files": _ingest_files,
+    "live_flow": _live_flow,
     "publish_csv": _publish_csv,
     "load_csv": _load_csv,
     "backfill_features": _backfill_features,
@@ -131,6 +146,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--to", help="table or topic that a job moving events writes to")
     parser.add_argument("--checkpoint", help="folder where an ingest job remembers what it has read")
+    parser.add_argument("--models", help="folder of model versions that the live flow scores with")
     parser.add_argument("--every", help='keep an ingest job running, with a batch every so often ("10 seconds")')
     parser.add_argument("--source", default=FILES, choices=(FILES, KAFKA), help="kind of topic")
     parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="option of the topic")
@@ -139,6 +155,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} needs --to")
     if args.job in ("ingest", "ingest_files") and not args.checkpoint:
         parser.error(f"{args.job} needs --checkpoint")
+    if args.job == "live_flow" and not args.models:
+        parser.error("live_flow needs --models")
     spark = SparkSession.builder.appName(f"sessionflow-{args.job}").getOrCreate()
     if args.job in MOVES:
         MOVES[args.job](spark, args)

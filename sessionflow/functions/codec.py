@@ -27,14 +27,14 @@ REASON_EMPTY = "empty"
 REASON_MALFORMED = "malformed"
 
 
-def encode_events(events: DataFrame, column: str = "value") -> DataFrame:
-    """One binary JSON body per event, with the seven event fields as keys.
+def encode_events(events: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One binary JSON body per event, with the seven event fields as keys, after any kept columns.
 
     NULL is written as JSON null, ids as integers, price as a number (NaN and
     Infinity as the strings Spark's JSON reader turns back into doubles).
     """
     body = F.to_json(F.struct(*[F.col(f) for f in EVENT_FIELDS]), {"ignoreNullFields": "false"})
-    return events.select(body.cast("binary").alias(column))
+    return events.select(*keep, body.cast("binary").alias(column))
 
 
 def _text(value: Column) -> Column:

@@ -44,8 +44,8 @@ def malformed_fields(lines: DataFrame) -> Column:
     return F.when(joined != "", joined)
 
 
-def normalize_events(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed events from lines read as text.
+def normalize_events(lines: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed events from lines read as text, after any kept columns.
 
     Text fields keep their value, with empty text as NULL; ids become BIGINT
     when they are base-10 integers, else NULL; price becomes DOUBLE, with an
@@ -63,7 +63,7 @@ def normalize_events(lines: DataFrame, strict: bool = False) -> DataFrame:
     for f in INTEGER_FIELDS:
         typed[f] = parse_integer(_field_or_null(lines, f).cast("string"))
     typed["price"] = parse_price(_field_or_null(lines, "price").cast("string"))
-    return lines.select(*[typed[f].cast(EVENT_SCHEMA[f].dataType).alias(f) for f in EVENT_FIELDS])
+    return lines.select(*keep, *[typed[f].cast(EVENT_SCHEMA[f].dataType).alias(f) for f in EVENT_FIELDS])
 
 
 def quarantine_malformed(lines: DataFrame) -> DataFrame:

@@ -132,6 +132,16 @@ def merge_partials(current: DataFrame, arrival: DataFrame, keep: tuple[str, ...]
     )
 
 
+def merge_partial_log(log: DataFrame) -> DataFrame:
+    """The state of each session over all rows of a log that holds any number of them per session."""
+    return log.groupBy(SESSION_KEY).agg(
+        *[F.sum(c).alias(c) for c in ("view_count", "cart_count", "price_sum")],
+        F.min("first_seconds").alias("first_seconds"),
+        F.max("last_seconds").alias("last_seconds"),
+        F.max("label").alias("label"),
+    )
+
+
 def features_from_partials(partials: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feature rows of per-session state, filled as the feature table requires."""
     return fill_missing(

@@ -9,6 +9,7 @@ from sessionflow.functions.codec import decode_payload
 from sessionflow.operators import activity, model
 from sessionflow.operators.drift import drift_report
 from sessionflow.operators.events import normalize_events
+from sessionflow.operators.history import user_history
 from sessionflow.operators.split import key_bucket
 from sessionflow.operators.threshold import threshold_report
 from sessionflow.plans.features import TIMED_MESSAGES, TIMED_ROWS
@@ -31,6 +32,11 @@ def live_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.live_training_examples(normalize_events(table(spark, data_dir, EVENT_ROWS)))
 
 
+def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each session's user did before it began, to tell returning buyers from first visitors."""
+    return user_history(normalize_events(table(spark, data_dir, EVENT_ROWS)))
+
+
 def scoring_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance of each day's scoring requests from the feature table, per feature."""
     return drift_report(table(spark, data_dir, SCORING_REQUESTS), table(spark, data_dir, PREPARED_FEATURES))
@@ -118,3 +124,17 @@ SELECT make_timestamp(secs // 3600 * 3600 * 1000000) AS hour_start, count(*) AS
        count(DISTINCT nullif(user_session, '')) AS sessions,
        count(DISTINCT user_id) AS users
 FROM timed WHERE secs IS NOT NULL GROUP BY secs // 3600"""
+
+USER_HISTORY_FEATURES_SQL = f"""{TIMED_ROWS},
+v AS (SELECT * FROM timed WHERE user_session IS NOT NULL AND user_id IS NOT NULL AND secs IS NOT NULL),
+s AS (SELECT user_id, user_session, min(secs) AS start FROM v GROUP BY ALL),
+h AS (
+  SELECT s.user_id, s.user_session, s.start, count(DISTINCT v.user_session) AS earlier_sessions,
+         count(*) FILTER (WHERE event_type = 'view') AS earlier_views,
+         count(*) FILTER (WHERE event_type = 'cart') AS earlier_carts,
+         count(*) FILTER (WHERE event_type = 'purchase') AS earlier_purchases,
+         sum(price) FILTER (WHERE event_type = 'purchase') AS spend, max(v.secs) AS latest
+  FROM s LEFT JOIN v ON v.user_id = s.user_id AND v.secs < s.start GROUP BY ALL)
+SELECT user_id, user_session, make_timestamp(start * 1000000) AS session_start, earlier_sessions, earlier_views,
+       earlier_carts, earlier_purchases, CASE WHEN isnan(spend) THEN 0.0 ELSE coalesce(spend, 0.0) END AS earlier_spend,
+       start - latest AS seconds_since_last_event FROM h"""

@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionflow.functions.codec import decode_payload, encode_events
+from sessionflow.operators.identity import keyed_messages
 from sessionflow.operators.events import normalize_events
 from sessionflow.plans.inputs import EVENT_MESSAGES, EVENT_ROWS, SCORING_REQUESTS, message_stream, table, table_stream
 from sessionflow.plans.sql_common import DECODED_MESSAGES
@@ -21,8 +23,8 @@ from sessionflow.sources.files import path_exists, read_event_csv, read_table
 from sessionflow.sources.messages import FILES, publish_messages, read_messages
 from sessionflow.sources.models import load_model
 from sessionflow.streaming.features import read_feature_changes, start_feature_stream
-from sessionflow.streaming.ingest import run_until_idle, start_append, start_ingest
-from sessionflow.streaming.scoring import read_live_scores, start_live_scoring, start_request_scoring
+from sessionflow.streaming.ingest import run_until_idle, start_append, start_ingest, start_ingest_once
+from sessionflow.streaming.scoring import open_sessions, score_open_sessions, start_live_sessions, start_request_scoring
 
 
 def ingest_topic(
@@ -97,23 +99,19 @@ def score_request_stream(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def live_session_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Score sessions in progress from the event stream.
+    """Score the sessions in progress when the topic's newest message arrived.
 
     The model is the latest one trained on pre-purchase features, whose
-    inputs, like a live session's, do not contain the purchase.  Every
-    micro-batch rescores the sessions it touched, from their running
-    features; the result is each session's latest score.
+    inputs, like a live session's, do not contain the purchase.  Late events
+    count, however the stream was cut into batches.
     """
     base = root or fresh_dir(spark, data_dir, "live_scores")
-    parts = state_partitions_for(spark, table_path(data_dir, EVENT_MESSAGES))
-    # Started twice with one checkpoint: the restart resumes and rescores nothing.
+    # Started twice with one checkpoint: the restart resumes and adds nothing.
     for _ in range(2):
-        model = load_model(spark, live_model_root(spark, data_dir))
-        events = decode_payload(message_stream(spark, data_dir))
-        with state_partitions(spark, parts):
-            query = start_live_scoring(model, events, f"{base}/scores", f"{base}/_checkpoints/live")
-        run_until_idle(query)
-    return read_live_scores(spark, f"{base}/scores")
+        events = decode_payload(message_stream(spark, data_dir), keep=("timestamp",))
+        run_until_idle(start_live_sessions(events, f"{base}/sessions", f"{base}/_checkpoints/live"))
+    model = load_model(spark, live_model_root(spark, data_dir))
+    return score_open_sessions(model, open_sessions(spark, f"{base}/sessions"))
 
 
 def publish_csv_events(
@@ -140,6 +138,21 @@ def publish_csv_events(
     return published.select("value")
 
 
+def keyed_csv_messages(spark: SparkSession, csv_paths: str | Sequence[str]) -> DataFrame:
+    """One message per line of event CSV files, with a key that is the same each time the files are published."""
+    lines = read_event_csv(spark, csv_paths).withColumn("file", F.input_file_name())
+    return keyed_messages(lines, "file")
+
+
+def ingest_topic_once(spark: SparkSession, topic: str, events_path: str, checkpoint: str, parts: int | None = None) -> DataFrame:
+    """One ingest run that skips messages whose key landed before; `parts` sizes its state on the first run."""
+    messages = read_messages(spark, topic, streaming=True)
+    with state_partitions(spark, parts):
+        query = start_ingest_once(messages, events_path, checkpoint)
+    run_until_idle(query)
+    return read_table(spark, events_path)
+
+
 def replay_csv_to_events_raw(spark: SparkSession, csv_paths: str | Sequence[str], root: str) -> DataFrame:
     """The whole ingest path: CSV lines to messages on a topic, then the stream into events_raw."""
     topic = f"{root}/topic"

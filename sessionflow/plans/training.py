@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.operators import model as m
+from sessionflow.operators.backtest import backtest_by_week as backtest_of
 from sessionflow.operators.metrics import roc_auc, roc_auc_table
 from sessionflow.operators.quality import ValidationError
 from sessionflow.operators.split import TEST, TRAIN, require_both_labels, split_label_gate as gate_of
 from sessionflow.operators.split import split_part, train_test_split as split_of
+from sessionflow.plans.features import keyed_event_rows
 from sessionflow.plans.features import pre_purchase_features as pre_purchase_of
 from sessionflow.plans.inputs import PREPARED_FEATURES, table
 from sessionflow.plans.sql_common import SPLIT_BUCKET
@@ -165,6 +167,11 @@ def train_pre_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return record
 
 
+def backtest_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every week, the model's ROC AUC when trained on the sessions that ended before it."""
+    return backtest_of(keyed_event_rows(spark, data_dir))
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Save a fitted pipeline as a new version, reload the latest, and compare predictions."""
     root = models or fresh_dir(spark, data_dir, "models")

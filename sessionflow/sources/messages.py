@@ -56,20 +56,21 @@ def read_messages(
     return reader.parquet(path_or_topic)
 
 
-def as_unkeyed_messages(bodies: DataFrame, topic: str) -> DataFrame:
-    """Message rows for publishing: no key, the body as `value`, the topic name."""
+def as_messages(bodies: DataFrame, topic: str) -> DataFrame:
+    """Message rows for publishing: the `key` if `bodies` has one, else none, the body as `value`, the topic name."""
+    key = F.col("key") if "key" in bodies.columns else F.lit(None)
     return bodies.select(
-        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic")
+        key.cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic")
     )
 
 
 def publish_messages(
     bodies: DataFrame, path_or_topic: str, sink: str = FILES, options: Mapping[str, str] | None = None
 ) -> None:
-    """Publish one unkeyed message per row of `bodies` (a binary `value` column)."""
+    """Publish one message per row of `bodies`: a binary `value` column and, to key the messages, a `key`."""
     options = dict(options or {})
     if sink == KAFKA:
-        writer = as_unkeyed_messages(bodies, path_or_topic).drop("topic").write.format("kafka").option("topic", path_or_topic)
+        writer = as_messages(bodies, path_or_topic).drop("topic").write.format("kafka").option("topic", path_or_topic)
         for k, v in options.items():
             writer = writer.option(k, v)
         writer.save()
@@ -77,5 +78,5 @@ def publish_messages(
     if sink != FILES:
         raise ValueError(f"unknown message sink {sink!r}")
     topic = path_or_topic.rstrip("/").rsplit("/", 1)[-1]
-    as_unkeyed_messages(bodies, topic).write.mode("append").options(**options).parquet(path_or_topic)
+    as_messages(bodies, topic).write.mode("append").options(**options).parquet(path_or_topic)
 

@@ -1,24 +1,29 @@
 """Scoring as data arrives: request streams and live sessions.
 
-The model is loaded once when a query starts and applied to every
-micro-batch as a JVM expression.  To pick up a new model version, restart
-the query; its checkpoint makes the restart resume without scoring a row
-twice.
+Requests are scored by a stream: the model is loaded once when the query
+starts and applied to every micro-batch as a JVM expression.  To pick up a
+new model version, restart the query; its checkpoint makes the restart resume
+without scoring a row twice.
+
+Live sessions are scored when they are read.  The stream only keeps a log of
+what each micro-batch adds to each session, in a form that merges.  It holds
+no state and has no watermark, so an event counts however late it comes, and
+the scores do not depend on how the stream was cut into batches.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sessionflow.functions.parsing import event_instant
-from sessionflow.operators.events import valid_sessions
+from sessionflow.functions.parsing import event_seconds
+from sessionflow.operators.features import features_from_partials, merge_partial_log, session_partials
 from sessionflow.operators.model import class_one, score_requests
-from sessionflow.schemas import CART, FEATURE_COLUMNS, PURCHASE, SESSION_KEY, VIEW
+from sessionflow.schemas import FEATURE_COLUMNS, LABEL, SESSION_KEY
 from sessionflow.sources.files import DEFAULT_FORMAT
 from sessionflow.streaming.ingest import AVAILABLE_NOW, start_append
 
@@ -37,145 +42,59 @@ def start_request_scoring(
     return start_append(score_requests(model, requests), path, checkpoint, fmt, trigger)
 
 
-LIVE_OUTPUT = (
-    "user_session string, view_count bigint, cart_count bigint, total_session_value double, "
-    "session_duration_seconds bigint, purchased int, last_event_seconds bigint"
-)
-LIVE_STATE = (
-    "view_count long, cart_count long, price_sum double, has_price boolean, has_nan boolean, "
-    "first_seconds long, last_seconds long, purchased int, last_event_seconds long"
-)
+#: A session is in progress until so long after its last event.
 INACTIVITY_SECONDS = 1800
-LIVE_WATERMARK = "3 days"
-
+ARRIVED = "arrived"
 
-def _live_flags(events: DataFrame) -> DataFrame:
-    """Per-event flags for the live state, computed in Spark.
 
-    In pandas a NULL and a NaN price look alike, so the price is split here
-    into a valid part and a NaN flag; purchase events add to no feature.
-    """
-    et = F.col("event_type")
-    buy = et == F.lit(PURCHASE)
-    price = F.col("price")
-    valid = valid_sessions(events).select(
-        SESSION_KEY,
-        (et == F.lit(VIEW)).cast("int").alias("_view"),
-        (et == F.lit(CART)).cast("int").alias("_cart"),
-        F.coalesce(buy, F.lit(False)).alias("_buy"),
-        F.when(~F.coalesce(buy, F.lit(False)) & price.isNotNull() & ~F.isnan(price), price).alias("_price"),
-        (~F.coalesce(buy, F.lit(False)) & F.coalesce(F.isnan(price), F.lit(False))).alias("_nan"),
-        event_instant("event_time").alias("_ts"),
-    )
-    return valid.where(F.col("_ts").isNotNull()).withColumn("_seconds", F.unix_seconds("_ts"))
-
-
-def _advance_live_state(key, batches, state):
-    """Fold a session's new events into its state; drop the state once the session is idle."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        views, carts, psum, has_price, has_nan, first, last, purchased, last_any = state.get
-    else:
-        views, carts, psum, has_price, has_nan, first, last, purchased, last_any = 0, 0, 0.0, False, False, None, None, 0, None
-    for pdf in batches:
-        views += int(pdf["_view"].fillna(0).sum())
-        carts += int(pdf["_cart"].fillna(0).sum())
-        prices = pdf["_price"].dropna()
-        psum += float(prices.sum())
-        has_price = has_price or len(prices) > 0
-        has_nan = has_nan or bool(pdf["_nan"].any())
-        purchased = max(purchased, int(pdf["_buy"].any()))
-        browse = pdf.loc[~pdf["_buy"], "_seconds"]
-        if len(browse):
-            first = int(browse.min()) if first is None else min(first, int(browse.min()))
-            last = int(browse.max()) if last is None else max(last, int(browse.max()))
-        newest = int(pdf["_seconds"].max())
-        last_any = newest if last_any is None else max(last_any, newest)
-    state.update((views, carts, psum, has_price, has_nan, first, last, purchased, last_any))
-    timeout_ms = (last_any + INACTIVITY_SECONDS) * 1000
-    state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs() + 1))
-    total = 0.0 if has_nan or not has_price else psum
-    duration = 0 if first is None else last - first
-    yield pd.DataFrame(
-        [
-            {
-                "user_session": key[0],
-                "view_count": views,
-                "cart_count": carts,
-                "total_session_value": total,
-                "session_duration_seconds": duration,
-                "purchased": purchased,
-                "last_event_seconds": last_any,
-            }
-        ]
-    )
-
-
-def live_session_state(events: DataFrame, watermark: str = LIVE_WATERMARK) -> DataFrame:
-    """Running features of the sessions in a stream of typed events, with bounded state.
+def start_live_sessions(
+    events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, after: Callable[[], None] | None = None
+) -> StreamingQuery:
+    """Start logging at `path` what arriving events add to their sessions.
 
-    One state row per session holds its counts, price sum, first and last
-    browsing time and whether it has purchased; purchase events add to no
-    feature, so an open session is described by what is known before a
-    purchase.  A session's state is dropped once the event-time watermark
-    passes its last event plus 30 minutes of inactivity, so the state holds
-    the sessions in progress, not every session ever seen.  Events without a
-    valid time are left out.
+    `events` are decoded messages with their `timestamp`.  A micro-batch
+    writes one row per session it touched, to a folder of its own that a
+    replay after a failure overwrites, and then calls `after`.  Events without
+    a session or a valid time are left out, as in the features the model
+    learns from.
     """
-    flags = _live_flags(events).withWatermark("_ts", watermark)
-    return flags.groupBy(SESSION_KEY).applyInPandasWithState(
-        _advance_live_state, LIVE_OUTPUT, LIVE_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
-
 
-def _score_live(model: PipelineModel, path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        filled = batch.select(
-            SESSION_KEY,
-            *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS],
-            (F.col("purchased") == 1).alias("purchased"),
-            "last_event_seconds",
-        )
-        scored = model.transform(filled).select(
-            SESSION_KEY,
-            *FEATURE_COLUMNS,
-            "purchased",
-            "last_event_seconds",
-            class_one("probability").alias("purchase_probability"),
-            F.col("prediction").cast("int").alias("predicted_purchase"),
-        )
-        scored.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
-
-    return write
-
-
-def start_live_scoring(
-    model: PipelineModel, events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Score every session the micro-batch touched, writing a score log at `path`."""
-    return (
-        live_session_state(events)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_score_live(model, path))
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+        arrived = batch.agg(F.max("timestamp")).first()[0]
+        timed = batch.where(event_seconds("event_time").isNotNull())
+        rows = session_partials(timed).withColumn(ARRIVED, F.lit(arrived).cast("timestamp"))
+        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+        if after:
+            after()
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def read_live_scores(spark: SparkSession, path: str) -> DataFrame:
-    """The latest score of each session still in progress.
+def open_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Features of the sessions in progress when the newest message arrived, over all their events.
 
-    These are the sessions without a purchase whose last event lies within
-    30 minutes of the newest event that the log knows.
+    In progress are sessions without a purchase whose last event is at most
+    30 minutes old.  Their keys come from the log's recent rows alone, and
+    only the rows with these keys are merged.
     """
     log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c not in (SESSION_KEY, BATCH_COLUMN)]
-    latest = log.groupBy(SESSION_KEY).agg(F.max_by(F.struct(*cols, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_r"))
-    newest = log.agg(F.max("last_event_seconds")).first()[0]
-    latest = latest.select(
-        SESSION_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols], F.col(f"_r.{BATCH_COLUMN}").alias("scored_in_batch")
+    now = log.agg(F.unix_seconds(F.max(ARRIVED))).first()[0]
+    recent = log.where(F.col("last_seconds") >= F.lit(now) - INACTIVITY_SECONDS).select(SESSION_KEY).distinct()
+    merged = merge_partial_log(log.join(recent, SESSION_KEY, "left_semi"))
+    return features_from_partials(merged.where(F.col(LABEL) == 0), keep=("last_seconds",)).drop(LABEL)
+
+
+def score_open_sessions(model: PipelineModel, sessions: DataFrame) -> DataFrame:
+    """Each open session with its running features, purchase probability and predicted class."""
+    typed = sessions.select("*", *[F.col(c).cast("double").alias(f"_{c}") for c in FEATURE_COLUMNS])
+    inputs = typed.select(
+        SESSION_KEY, "last_seconds", F.struct(*FEATURE_COLUMNS).alias("_shown"), *[F.col(f"_{c}").alias(c) for c in FEATURE_COLUMNS]
+    )
+    return model.transform(inputs).select(
+        SESSION_KEY,
+        "_shown.*",
+        F.timestamp_seconds("last_seconds").alias("last_event"),
+        class_one("probability").alias("purchase_probability"),
+        F.col("prediction").cast("int").alias("predicted_purchase"),
     )
-    return latest.where(~F.col("purchased") & (F.col("last_event_seconds") >= F.lit(newest) - INACTIVITY_SECONDS))

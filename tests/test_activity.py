@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from sessionflow.operators.backtest import backtest_by_week
 from sessionflow.operators.drift import drift_report
 from sessionflow.operators.threshold import threshold_report
 from sessionflow.streaming.ingest import run_until_idle
@@ -44,3 +45,28 @@ def test_each_new_file_is_loaded_once_by_its_own_header(spark, tmp_path):
     assert len(follow(2)) == 2
     (folder / "november.csv").write_text("price,user_session,event_type\n2,b,cart\n")
     assert follow(3) == [(1, "a", 1.5), (1, "a", 1.5), (3, "b", pytest.approx(2.0))]
+
+
+def test_a_session_still_running_does_not_train_for_that_week(spark):
+    # 2026-10-05 and 2026-10-12 are Mondays.
+    events = spark.createDataFrame(
+        [
+            ("2026-10-04 23:59:59 UTC", "view", "ended"),
+            ("2026-10-04 23:00:00 UTC", "view", "running"),
+            ("2026-10-05 00:00:00 UTC", "purchase", "running"),
+            ("2026-10-05 00:00:00 UTC", "view", "next"),
+            ("2026-10-12 08:00:00 UTC", "view", "last"),
+            ("2026-10-12 09:00:00 UTC", "purchase", "last"),
+            ("2026-10-12 09:00:00 UTC", "view", "other"),
+            ("junk", "view", "undated"),
+            ("2026-10-12 09:00:00 UTC", "view", ""),
+        ],
+        "event_time string, event_type string, user_session string",
+    ).selectExpr("*", "1.0D AS price")
+    rows = [(str(r[0]), *r[1:5], r[5] is None) for r in backtest_by_week(events).collect()]
+    assert rows == [
+        ("2026-09-28", 0, 0, 2, 1, True),
+        ("2026-10-05", 1, 0, 1, 0, True),
+        ("2026-10-12", 3, 1, 2, 1, False),
+    ]
+    assert backtest_by_week(events.limit(0)).collect() == []

@@ -54,6 +54,7 @@ CASES = {
     "flatten_payload": (event_jobs.flatten_payload, event_jobs.FLATTEN_PAYLOAD_SQL),
     "category_funnel": (activity_jobs.category_funnel, activity_jobs.CATEGORY_FUNNEL_SQL),
     "live_training_examples": (activity_jobs.live_training_examples, activity_jobs.LIVE_TRAINING_EXAMPLES_SQL),
+    "user_history_features": (activity_jobs.user_history_features, activity_jobs.USER_HISTORY_FEATURES_SQL),
     "scoring_drift_report": (activity_jobs.scoring_drift_report, activity_jobs.SCORING_DRIFT_REPORT_SQL),
     "stream_hourly_activity": (activity_jobs.stream_hourly_activity, activity_jobs.STREAM_HOURLY_ACTIVITY_SQL),
 }

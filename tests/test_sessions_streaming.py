@@ -4,17 +4,19 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionflow.functions.codec import decode_payload, encode_events
 from sessionflow.operators.features import session_features
+from sessionflow.operators.identity import keyed_messages
 from sessionflow.operators.sessions import gap_sessions
-from sessionflow.plans.streams import ingest_topic
+from sessionflow.plans.streams import ingest_topic, ingest_topic_once
 from sessionflow.schemas import EVENT_SCHEMA
 from sessionflow.sources.files import read_table
 from sessionflow.sources.messages import publish_messages, read_messages
 from sessionflow.streaming.features import compact_feature_changes, read_feature_changes, start_feature_stream
 from sessionflow.streaming.ingest import run_until_idle
-from sessionflow.streaming.scoring import live_session_state
+from sessionflow.streaming.scoring import open_sessions, start_live_sessions
 from sessionflow.streaming.sessions import start_gap_sessions
 from tests.rows import events_df, feature_dict
 
@@ -169,39 +171,50 @@ def test_stream_gap_sessions_equal_batch_once_closed(spark, tmp_path):
     assert not any(r[0] == 99 for r in got)
 
 
-def test_live_state_keeps_open_sessions_only(spark, tmp_path):
-    topic = str(tmp_path / "topic")
-    first = [
-        (_t(0), "view", None, None, 1, "A", 2.0),
-        (_t(60), "cart", None, None, 1, "A", float("nan")),
-        (_t(100), "purchase", None, None, 2, "B", 50.0),
-        (_t(160), "view", None, None, 2, "B", 1.5),
-        ("junk", "view", None, None, 2, "B", 9.0),
-    ]
-    _publish(spark, spark.createDataFrame(first, EVENT_SCHEMA), topic)
-    seen = {}
-
-    def collect(batch, _):
-        for r in batch.collect():
-            seen[r["user_session"]] = (
-                r["view_count"], r["cart_count"], r["total_session_value"], r["session_duration_seconds"], r["purchased"]
-            )
-
-    def run():
-        stream = decode_payload(read_messages(spark, topic, streaming=True))
-        q = (
-            live_session_state(stream).writeStream.outputMode("update").foreachBatch(collect)
-            .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
-        )
-        run_until_idle(q)
-        return q
-
-    run()
-    # A's NaN price makes its total 0; B's purchase adds nothing but the flag; the junk time is left out.
-    assert seen == {"A": (1, 1, 0.0, 60, 0), "B": (1, 0, 1.5, 0, 1)}
-    # Ten days later another session arrives: the watermark passes A and B, whose state is dropped.
-    _publish(spark, spark.createDataFrame([(_t(10 * 86400), "view", None, None, 3, "C", 1.0)], EVENT_SCHEMA), topic)
-    q = run()
-    assert seen["C"] == (1, 0, 1.0, 0, 0)
-    rows_in_state = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]]
-    assert rows_in_state and rows_in_state[-1] == 1
+LIVE_CASES = [
+    (_t(0), "view", None, None, 1, "A", 2.0),
+    (_t(60), "cart", None, None, 1, "A", float("nan")),
+    (_t(100), "purchase", None, None, 2, "B", 50.0),
+    (_t(160), "view", None, None, 2, "B", 1.5),
+    ("junk", "view", None, None, 1, "A", 9.0),
+    (_t(2000), "view", None, None, 3, "C", 1.0),
+    (_t(2000), "view", None, None, 3, "", 1.0),
+    # Ten days late: an event of A, and one of C from before the others of its session.
+    (_t(1500), "view", None, None, 1, "A", 3.0),
+    (_t(1000), "cart", None, None, 3, "C", 4.0),
+]
+
+
+@pytest.mark.parametrize("cuts", [[9], [1, 2, 7, 9], list(range(1, 10))])
+def test_open_sessions_do_not_depend_on_the_batches(spark, tmp_path, cuts):
+    topic, log = str(tmp_path / "topic"), str(tmp_path / "log")
+    start = 0
+    for end in cuts:
+        events = spark.createDataFrame(LIVE_CASES[start:end], EVENT_SCHEMA)
+        messages = encode_events(events).withColumn("timestamp", F.timestamp_seconds(F.lit(BASE.timestamp() + 2100)))
+        messages.write.mode("append").parquet(topic)
+        stream = decode_payload(read_messages(spark, topic, streaming=True), keep=("timestamp",))
+        query = run_until_idle(start_live_sessions(stream, log, str(tmp_path / "state")))
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+        start = end
+    found = {r["user_session"]: tuple(r)[1:5] for r in open_sessions(spark, log).collect()}
+    # B has bought; A's NaN price makes its total 0 and its junk time is left out.
+    assert found == {"A": (2, 1, 0.0, 1500), "C": (1, 1, 5.0, 1000)}
+
+
+@pytest.mark.parametrize("sent_first", [0, 1, 4])
+def test_lines_published_again_land_once(spark, tmp_path, sent_first):
+    lines = [("f1", "s1"), ("f1", "s1"), ("f1", "s2"), ("f2", "s1"), (None, None)]
+    rows = spark.createDataFrame(lines, "file string, user_session string")
+    messages = keyed_messages(rows, "file")
+    assert messages.select("key").distinct().count() == len(lines)
+    again = keyed_messages(rows.repartition(3), "file")
+    assert {bytes(r[0]) for r in messages.select("key").collect()} == {bytes(r[0]) for r in again.select("key").collect()}
+    topic, table, state = (str(tmp_path / name) for name in ("topic", "table", "state"))
+    unkeyed = messages.limit(2).select("value")
+    for sent in (messages.orderBy("key").limit(sent_first), messages, again, unkeyed):
+        publish_messages(sent, topic)
+        landed = ingest_topic_once(spark, topic, table, state, 2).groupBy("user_session").count().collect()
+    counts = dict(landed)
+    assert sum(counts.values()) == len(lines) + 2  # messages without a key always land
+    assert counts["s1"] >= 3 and counts["s2"] >= 1 and counts[None] >= 1
