@@ -3,10 +3,11 @@
 Markup is stripped so that each block element starts a line, and elements
 that never belong to an article (menus, footers, scripts, forms and the
 like) are left out; those that frame one leave a gap of blank lines, and so
-do the edges of an outermost article.  The text lengths in a sliding window of lines
-then show where text begins to surge and where it dives to nothing.  The
-stretch between such a surge and its dive that holds the most text is the
-main text.
+do the edges of an outermost article.  Outside an article a line that is mostly
+links holds no text either, and is as many lines as it has links.  The text
+lengths in a sliding window of lines then show where text begins to surge and
+where it dives to nothing.  The main text is the stretch between such a surge
+and its dive that holds the most text, one inside an article before all others.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,7 +45,7 @@ FRAME = frozenset("nav header footer menu".split())
 #: Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(
     r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|header|masthead"
-    r"|comments?|disqus|repl(?:y|ies)|cookies?|consent|notices?|gdpr|newsletter|subscribe|subscription|signup|login|popup|modal"
+    r"|comment(?:s|list)?|respond|disqus|repl(?:y|ies)|cookies?|consent|notices?|gdpr|newsletter|subscribe|subscription|signup|login|popup|modal"
     r"|social|shar(?:e|ing)|related|recommend\w*|widget|toolbar|pagination|pager|search|contentinfo|complementary|alert|hidden"
 )
 #: Words after one of these that only say which part or form of the furniture it is.
@@ -186,30 +188,46 @@ def _parse(html: str) -> tuple[list[tuple[int, int, str, bool, str]], list[int],
     return tags, ends, holds
 
 
-def page_lines(html: str) -> list[str]:
+class Line(NamedTuple):
+    text: str = ""
+    length: int = 0  # of the text; 0 for a line of links
+    article: bool = False
+
+
+def page_lines(html: str) -> list[Line]:
     """The page's text by line, with WINDOW blank lines where a frame stood or an outermost article begins or ends."""
-    lines: list[str] = []
+    lines: list[Line] = []
     line: list[str] = []
-    gap = [""] * WINDOW
+    links: list[str] = []  # the parts of the line that are links
+    gap = [Line()] * WINDOW
+    link_end = -1  # tag that ends the link
     tags, ends, holds = _parse(html)
     i, at = 0, 0
     article_end = -1  # tag that ends the outermost article
 
     def end_line() -> None:
         text = " ".join(unescape("".join(line)).split())
+        if text and article_end < 0 and 2 * sum(map(len, links)) > len(text):
+            lines.append(Line(text))
+            lines.extend([Line()] * (len(links) - 1))
+        elif text:
+            lines.append(Line(text, len(text), article_end >= 0))
         line.clear()
-        if text:
-            lines.append(text)
+        links.clear()
 
     while i < len(tags):
         start, end, name, closing, attributes = tags[i]
         line.append(html[at:start])
+        if i <= link_end and (link := html[at:start].strip()):
+            links.append(unescape(link))
         at = end
         if i >= article_end >= 0:
             end_line()
             lines += gap
             article_end = -1
         inside = article_end >= 0
+        if name == "a" and not closing:
+            link_end = ends[i]
         if name and name not in INLINE:
             end_line()
         if not name or closing:
@@ -237,21 +255,20 @@ def page_lines(html: str) -> list[str]:
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks in order, joined by one space; empty without any."""
     lines = page_lines(html or "")
-    lengths = [len(x) for x in lines]
-    window = sum(lengths[:WINDOW])
-    best, most, surge, held = (0, 0), 0, None, 0
-    for i, length in enumerate([*lengths, *[0] * WINDOW]):
+    window = sum(x.length for x in lines[:WINDOW])
+    best, most, surge, held = (0, 0), (False, 0), None, 0
+    for i, line in enumerate([*lines, *[Line()] * WINDOW]):
         # `window` sums the lines from i on
-        if surge is None and length:
+        if surge is None and line.length:
             surge, held = i, 0
         if surge is not None:
-            held += length
+            held += line.length
             if not window:
-                if held > most:
-                    best, most = (surge, i), held
+                if (lines[surge].article, held) > most:
+                    best, most = (surge, i), (lines[surge].article, held)
                 surge = None
-        window += (lengths[i + WINDOW] if i + WINDOW < len(lengths) else 0) - length
-    return " ".join(x for x in lines[slice(*best)] if x)
+        window += (lines[i + WINDOW].length if i + WINDOW < len(lines) else 0) - line.length
+    return " ".join(x.text for x in lines[slice(*best)] if x.text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -42,6 +42,25 @@ def test_skipped_elements_end_where_html_ends_them():
     assert main_text("<ul><li class=share>Share<ul><li>x</ul><li>One<li>Two</ul><p>Three") == "One Two Three"
 
 
+def test_menus_of_links_are_gaps():
+    text = "<div><h1>Title</h1><p>Text with a <a href=/x>link</a> in it.</p><p><a href=/y>Source</a></p><p>The end.</p></div>"
+    menu = "".join(f"<a href=/{i}>Section {i}</a> " for i in range(40))
+    items = "".join(f"<div><a href=/{i}>Section {i}</a></div>" for i in range(40))
+    want = "Title Text with a link in it. Source The end."
+    assert main_text(f"<div>{menu}</div>{text}") == want
+    assert main_text(f"<p>Welcome.</p><div>{items}</div>{text}<div>{menu}</div><p>All rights reserved.</p>") == want
+    assert main_text(f"<article><p>See:</p>{items}</article>").endswith("Section 39")
+
+
+def test_an_article_comes_before_longer_text():
+    assert main_text("<article><p>Short.</p></article><div><p>A much longer text that stands below.</p></div>") == "Short."
+
+
+def test_comments_of_common_blogs():
+    page = "<div><p>Text.</p><ol class=commentlist><li>I think so too.</ol><div id=respond><p>Leave a reply</p></div></div>"
+    assert main_text(page) == "Text."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<nav>x</nav>"), (None, "u", "plain &amp; text"), (5, "u", "<p>" + "word " * 100_000)]
     found = {r.page_id: (r.url, r.text, r.n_chars) for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
