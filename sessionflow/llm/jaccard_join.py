@@ -11,10 +11,12 @@ The groups are exact, whatever their size.
 2. A document can only link when enough of its shingles came back.  Of those
    it keeps the rarest few: two linked documents must share one of them, so
    the components over shared rare shingles are blocks that no link leaves.
-3. Within a block a T-occurrence search finds links that join its groups.  A document's short
-   inverted lists are merged into counts.  Only documents that the long lists
-   can still lift to the required overlap are looked up in these, by binary
-   search (DivideSkip).
+3. Within a block, documents with equal min-hashes are compared first, which
+   joins most groups.  A T-occurrence search then finds the links between
+   groups that are left: a document's short inverted lists are merged into
+   counts.  Only documents that the long lists can still lift to the required
+   overlap are looked up in these, by binary search (DivideSkip).  A large
+   group of near copies is so gathered without comparing all of its pairs.
 
 Equal sets are searched once.  A block too large for one task is cut into
 parts, and every two parts meet in a task of their own.
@@ -45,6 +47,12 @@ BATCH_CHARS, BATCH_DOCS = 16_000_000, 1 << 16
 PART_SHINGLES = 2_000_000
 #: Weight of a list's length when the search decides how many lists are long.
 LONG_LIST = 0.01
+#: Documents looked up at once in the long lists.
+PROBED = 64
+#: A lookup takes as long as merging so many entries of a list.
+PROBE_COST = 20
+#: Rounds of comparing documents with equal min-hashes, before each look at what is left to search.
+MIN_HASHES = 4
 NO_ID = -(1 << 63)
 
 
@@ -148,60 +156,150 @@ def _candidates(percent: int):
     return gather
 
 
-def find_links(doc_ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all linked documents into their groups, found by T-occurrence search.
+def _union(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The groups after every a[i] has joined b[i]; a group is named by one of its documents."""
+    parent = np.arange(len(group)).tolist()
 
-    `sets` need only hold the shingles that other documents may share.
+    def root(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for x, y in zip(group[a].tolist(), group[b].tolist(), strict=True):
+        parent[root(x)] = root(y)
+    return np.array([root(x) for x in range(len(group))])[group]
+
+
+def _have_partner(sizes: np.ndarray, common: np.ndarray, blocks: np.ndarray, percent: int) -> np.ndarray:
+    """Which documents may link, when each shares at most `common` shingles with any other of its block.
+
+    A link needs size + other size <= common * (100 + percent) / percent, for the `common` of either side.
+    """
+    reach = np.maximum(common * (100 + percent) // percent - sizes, 0)
+    offset = np.unique(blocks, return_inverse=True)[1] * np.int64(max(sizes.max(), reach.max()) + 1)
+    order = np.argsort(offset + sizes)
+    furthest = np.maximum.accumulate((offset + reach)[order])
+    last = np.searchsorted((offset + sizes)[order], offset + reach, side="right") - 1
+    return (last >= 0) & (furthest[last] >= offset + sizes) & (common > 0)
+
+
+def find_links(
+    doc_ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = None
+) -> list[tuple[int, int]]:
+    """Links that join all linked documents into their groups.
+
+    `sets` need only hold the shingles that other documents may share; no
+    link leaves a block.  Most links are found by comparing documents with
+    equal min-hashes.  What they leave open is searched in full, but only for
+    links between different groups: shingles within one group do not count,
+    and a large group is looked up, it does not search.
     """
-    order = np.lexsort((doc_ids, sizes))
-    doc_ids, sizes, sets = doc_ids[order], sizes[order], [sets[i] for i in order]
-    ends = np.cumsum([len(s) for s in sets])
-    small = np.int32 if ends[-1] < 1 << 31 else np.int64
+    blocks = np.zeros(len(sets), np.int64) if blocks is None else blocks
+    lengths = np.array([len(s) for s in sets])
     distinct, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    shingle = shingle.astype(small)
-    docs = np.repeat(np.arange(len(sets), dtype=small), [len(s) for s in sets])
-    index = shingle * np.int64(len(sets)) + docs  # sorted, these are the inverted lists end to end, each by document
-    by_list = np.argsort(index)
-    listed, index = docs[by_list], index[by_list]
-    rank = np.empty(len(index), small)
-    rank[by_list] = np.arange(len(index), dtype=small)
-    begin = np.searchsorted(index, np.arange(len(distinct)) * len(sets)).astype(small)[shingle]
-    del by_list, docs, distinct
+    docs = np.repeat(np.arange(len(sets)), lengths)
     group, links = np.arange(len(sets)), []
-    for x in range(1, len(sets)):
+    random = np.random.default_rng(1)
+    before = len(sets) + 1
+    while len(docs):
+        # shingles of two groups or more, and documents that can link over these alone
+        order = np.argsort(shingle, kind="stable")
+        starts = np.flatnonzero(np.diff(shingle[order], prepend=-1))
+        held = group[docs][order]
+        apart = np.minimum.reduceat(held, starts) != np.maximum.reduceat(held, starts)
+        wide = np.zeros(len(distinct), bool)
+        wide[shingle[order][starts[apart]]] = True
+        common = np.bincount(docs[wide[shingle]], minlength=len(sets))
+        able = _have_partner(sizes, common, blocks, percent) & (common >= _needed(sizes, percent))
+        keep = wide[shingle] & able[docs]
+        docs, shingle = docs[keep], shingle[keep]
+        left = np.unique(docs)
+        if len(left) > 0.98 * before or not len(left):
+            break
+        before = len(left)
+        index = np.sort(shingle * len(sets) + docs)
+        starts = np.flatnonzero(np.diff(docs, prepend=-1))
+        for _ in range(MIN_HASHES):
+            lowest = np.minimum.reduceat(random.permutation(len(distinct))[shingle], starts)
+            # of equal ones, the document with the least text of its own leads
+            order = np.lexsort((common[left] - sizes[left], lowest))
+            ends = np.flatnonzero(np.diff(lowest[order], append=-1))
+            leader = np.empty(len(sets), np.int64)
+            leader[left[order]] = left[order][np.repeat(ends, np.diff(ends, prepend=-1))]
+            ask = group[docs] != group[leader[docs]]
+            wanted = shingle[ask] * len(sets) + leader[docs[ask]]
+            met = index[np.minimum(np.searchsorted(index, wanted), len(index) - 1)] == wanted
+            shared = np.bincount(docs[ask][met], minlength=len(sets))[left]
+            a, b = left, leader[left]
+            linked = (shared > 0) & ((100 + percent) * shared >= percent * (sizes[a] + sizes[b]))
+            links += zip(doc_ids[a[linked]].tolist(), doc_ids[b[linked]].tolist(), strict=True)
+            group = _union(group, a[linked], b[linked])
+    if len(docs):
+        links += _search_groups(doc_ids, sizes, docs, shingle, group, percent)
+    return links
+
+
+def _search_groups(doc_ids, sizes, docs, shingle, group, percent: int) -> list[tuple[int, int]]:
+    """Links between groups, by T-occurrence search of each document among those of larger groups.
+
+    `docs` and `shingle` are the documents' shingles, in pairs.
+    """
+    left, docs = np.unique(docs, return_inverse=True)
+    group, members = np.unique(group[left], return_inverse=True, return_counts=True)[1:]
+    order = np.lexsort((group, -members[group]))
+    docs = np.argsort(order)[docs]
+    doc_ids, sizes, group = doc_ids[left][order], sizes[left][order], group[order]
+    n = len(left)
+    # the first document of its group, for each: its partners stand before that
+    begin = np.maximum.accumulate(np.where(np.diff(group, prepend=-1) != 0, np.arange(n), 0))
+    by_doc = np.argsort(docs, kind="stable")
+    docs, shingle = docs[by_doc], shingle[by_doc]
+    index = np.sort(shingle * n + docs)  # the inverted lists end to end, each by document
+    listed = index % n
+    firsts = np.searchsorted(index, shingle * n)
+    lengths = np.searchsorted(index, shingle * n + begin[docs]) - firsts
+    ends = np.cumsum(np.bincount(docs, minlength=n))
+    links = []
+    for x in np.flatnonzero(begin).tolist():
         own = slice(ends[x - 1], ends[x])
-        # lists only up to x: its partners so far are no larger, so they share at least `needed` with it
-        first, length = begin[own], rank[own] - begin[own]
+        first, length = firsts[own], lengths[own]
         needed = int(_needed(int(sizes[x]), percent))
-        longest = int(length.max(initial=0))
         if np.count_nonzero(length) < needed:
             continue
+        longest = int(length.max())
         long = min(needed - 1, int(needed / (LONG_LIST * math.log2(longest + 1) + 1))) if longest > 8 else 0
         by_length = np.argsort(length)
         short, probed = by_length[: len(length) - long], by_length[len(length) - long :]
         first, length = first[short], length[short]
         upto = np.cumsum(length)
-        merged = listed[np.repeat(first - (upto - length), length) + np.arange(upto[-1])]
-        least = int(np.searchsorted(sizes, _needed(int(sizes[x]), percent)))
-        counts = np.bincount(merged[merged >= least] - least)
-        found = np.flatnonzero(counts >= max(1, needed - long)) + least
-        found = found[np.argsort(-counts[found - least], kind="stable")]
-        lists = shingle[own][probed] * np.int64(len(sets))
+        counts = np.bincount(listed[np.repeat(first - (upto - length), length) + np.arange(upto[-1])])
+        found = np.flatnonzero(counts >= max(1, needed - long))
+        found = found[(100 * sizes[found] >= percent * sizes[x]) & (percent * sizes[found] <= 100 * sizes[x])]
+        found = found[np.argsort(-counts[found], kind="stable")]
+        length = lengths[own][probed]
+        if len(found) * PROBE_COST > longest:  # so many lookups take longer than to merge these lists too
+            upto = np.cumsum(length)
+            merged = listed[np.repeat(firsts[own][probed] - (upto - length), length) + np.arange(upto[-1] if long else 0)]
+            counts = counts + np.bincount(merged, minlength=len(counts))[: len(counts)]
+            probed = probed[:0]
+        lists = shingle[own][probed] * n
         while len(found := found[group[found] != group[x]]):
-            y = int(found[0])
-            at = np.searchsorted(index, lists + y)
-            shared = int(counts[y - least]) + int(np.count_nonzero(index[np.minimum(at, len(index) - 1)] == lists + y))
-            if 100 * shared >= percent * (int(sizes[x]) + int(sizes[y]) - shared):
-                links.append((int(doc_ids[x]), int(doc_ids[y])))
-                group[group == group[x]] = group[y]
-            found = found[1:]
+            some, found = found[:PROBED], found[PROBED:]
+            wanted = lists + some[:, None]
+            met = index[np.minimum(np.searchsorted(index, wanted), len(index) - 1)] == wanted
+            shared = counts[some] + np.count_nonzero(met, axis=1)
+            for y in some[(100 + percent) * shared >= percent * (sizes[x] + sizes[some])].tolist():
+                if group[y] != group[x]:
+                    links.append((int(doc_ids[x]), int(doc_ids[y])))
+                    group[group == group[x]] = group[y]
     return links
 
 
 def _search(percent: int):
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-        links = find_links(rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy(), sets, percent)
+        columns = [rows[c].to_numpy() for c in ("doc_id", "n_shingles", "block")]
+        links = find_links(*columns[:2], sets, percent, columns[2])
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return search
@@ -258,6 +356,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
         (F.col("parts") > 1).alias("large"),
         F.least("part", "other").alias("low"),
         F.greatest("part", "other").alias("high"),
+        "block",
         "doc_id",
         "n_shingles",
         "keys",

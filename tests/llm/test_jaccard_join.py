@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from sessionflow.llm import jaccard_join
-from sessionflow.llm.jaccard_join import link_documents, one_per_group
+from sessionflow.llm.jaccard_join import find_links, link_documents, one_per_group
 
 SCHEMA = "doc_id long, text string, keys string, block long"
 
@@ -76,3 +78,26 @@ def test_odd_rows(spark):
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in link_documents(docs).collect())
     assert found == [(0, 46, None), (5, 46, 5), (5, 46, 5), (9, 46, 5)]
     assert link_documents(docs.limit(0)).collect() == []
+
+
+def test_many_near_copies_are_gathered_without_comparing_all_pairs():
+    """Made-up variants of one text, half of them too far from all others to link."""
+    rnd, n = np.random.default_rng(1), 1_500
+    base, sets = np.sort(rnd.integers(0, 1 << 63, 400, np.uint64)), []
+    for _ in range(n):
+        kept = np.ones(404, bool)
+        for at in rnd.integers(0, 400, rnd.integers(0, 25)):
+            kept[at : at + 5] = False
+        sets.append(base[kept[:400]])
+    began = time.process_time()
+    links = find_links(np.arange(n), np.full(n, 400), sets, 75)
+    assert time.process_time() - began < 15
+    held = np.array([np.isin(base, s) for s in sets], np.float32)
+    linked = 175 * (held @ held.T) >= 75 * 800
+    found, true = np.arange(n), np.arange(n)
+    for a, b in links:
+        assert linked[a, b]
+        found[found == found[a]] = found[b]
+    while (least := np.where(linked, true, n).min(axis=1).clip(max=true)).tolist() != true.tolist():
+        true = least
+    assert len(set(zip(found.tolist(), true.tolist()))) == len(set(found.tolist())) == len(set(true.tolist()))
