@@ -97,11 +97,12 @@ def decode_payload(df: DataFrame, column: str = "value", keep: tuple[str, ...] =
     value = F.col(column)
     parsed = parse_payload(value)
     staged = df.select(*keep, value.alias("_value"), parsed.alias("_payload"))
-    ok = payload_status(F.col("_value"), F.col("_payload")).isNull()
+    # Decided in a step of its own: within the event it would be worked out again for every field.
+    staged = staged.withColumn("_ok", payload_status(F.col("_value"), F.col("_payload")).isNull())
     text = _text(F.col("_value"))
     body = F.get("_payload", F.lit(0))
     fields = {f: _text_field(text, body, f) if f in TEXT_FIELDS else body[f] for f in EVENT_FIELDS}
-    event = F.struct(*[F.when(ok, fields[f]).alias(f) for f in EVENT_FIELDS])
+    event = F.struct(*[F.when(F.col("_ok"), fields[f]).alias(f) for f in EVENT_FIELDS])
     # The fields leave through a one-row generator: Spark does not push a
     # filter on generated columns below the generator, so a later filter on,
     # say, the session key cannot copy the JSON parse into itself and parse

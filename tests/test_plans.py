@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from sessionflow.functions.codec import decode_payload
 from sessionflow.operators.events import valid_sessions
 from sessionflow.plans import events as event_jobs
 from sessionflow.plans import features as feature_jobs
@@ -38,6 +39,12 @@ def test_decode_parses_each_body_once(spark, sf001):
     assert "Exchange" not in plan
 
 
+def test_decode_checks_each_body_once(spark):
+    messages = spark.createDataFrame([(b"{}",)], "value binary").repartition(1)
+    plan = _optimized(decode_payload(messages))
+    assert plan.count(".isValid()") == 1, plan
+
+
 def test_filters_on_decoded_fields_stay_above_the_parse(spark, sf001):
     plan = _optimized(valid_sessions(decoded_messages(spark, sf001)))
     filters = [line for line in plan.splitlines() if line.lstrip(" :+-*()0123456789").startswith("Filter")]
