@@ -10,7 +10,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sessionflow.llm.token_files import TokenFile, WordEncoder, pack, read_token_files, unpack, write_token_files
+from sessionflow.llm.token_files import (
+    TokenFile,
+    WordEncoder,
+    pack,
+    read_token_files,
+    unpack,
+    worker_encoder,
+    write_token_files,
+)
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +53,24 @@ def test_capitals_with_accents(tokenizer_json):
     assert [e.tolist() for e in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_plain_words_skip_the_slow_steps(tokenizer_json, monkeypatch):
+    texts = ["Stop, stop! stop. (stop) don't café; été... naïve", "stop; café? x.y a×b"]
+    encoder, slow = WordEncoder(tokenizer_json, by_word=True), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda some: slow.extend(some) or whole(some))
+    plain = Tokenizer.from_str(tokenizer_json)
+    assert [e.tolist() for e in encoder.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert not any(word in " ".join(slow) for word in ("stop,", "café", "été", "naïve"))
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text("abstvemrlST'\"-_.,|~^$<>=&;0123 \n\u00e9\u00c9\u00df\u00d7\u00f7\u0130\u2014\u0338\u0301\u65e5", max_size=40)))
+def test_any_text_has_the_ids_of_the_tokenizer(tokenizer_json, texts):
+    encoder = worker_encoder(tokenizer_json, True)
+    found = encoder.encode(texts)
+    assert [e.tolist() for e in found] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_files_hold_every_document(spark, tmp_path, tokenizer_json):
     texts = {None: "no id", 3: "One two", 7: None, 5: "", 9: "word " * 70_000, -4: "é!"}
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, file int")
