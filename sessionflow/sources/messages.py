@@ -78,5 +78,6 @@ def publish_messages(
     if sink != FILES:
         raise ValueError(f"unknown message sink {sink!r}")
     topic = path_or_topic.rstrip("/").rsplit("/", 1)[-1]
+    options = {"compression": "zstd"} | options  # bodies repeat their field names
     as_messages(bodies, topic).write.mode("append").options(**options).parquet(path_or_topic)
 

@@ -218,3 +218,12 @@ def test_lines_published_again_land_once(spark, tmp_path, sent_first):
     counts = dict(landed)
     assert sum(counts.values()) == len(lines) + 2  # messages without a key always land
     assert counts["s1"] >= 3 and counts["s2"] >= 1 and counts[None] >= 1
+
+
+def test_only_equal_lines_are_shuffled_for_their_keys(spark):
+    numbers = [*range(100), 7]
+    rows = spark.createDataFrame([("f", str(n)) for n in numbers], "file string, user_session string").repartition(1)
+    messages = decode_payload(keyed_messages(rows, "file")).select("user_session").collect()
+    read = [r["user_session"] for r in rows.collect()]
+    # the others are still in the order in which they were read
+    assert [r[0] for r in messages] == [s for s in read if s != "7"] + ["7", "7"]
