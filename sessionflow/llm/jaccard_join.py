@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from sessionflow.llm.components import connected_components
 from sessionflow.llm.shingle_sets import shingle_set
 from sessionflow.llm.staging import Stage
+from sessionflow.session import small_batches
 
 #: Shingles are searched for partners in buckets of so many characters of text.
 BUCKET_CHARS = 16_000_000
@@ -65,19 +66,27 @@ def _send_shingles(words: int, buckets: int):
     """Per batch of texts: its packed shingles for each bucket, and a row about its documents."""
 
     def pack(number: int, doc_ids: list, sets: list) -> pa.RecordBatch:
+        """Empties `sets`."""
         batch = (TaskContext.get().partitionId() << 32) + number
         first: dict[bytes, int] = {}
         named = [i for i, d in enumerate(doc_ids) if d != NO_ID]
         same = np.arange(len(sets))
         same[named] = [first.setdefault(hashlib.blake2b(sets[i], digest_size=16).digest(), i) for i in named]
         own = [i for i in named if same[i] == i]
+        about = np.array([doc_ids, [len(s) for s in sets], same], np.int64).tobytes()
         hashes = np.concatenate([np.empty(0, np.uint64), *[sets[i] for i in own]])
         docs = np.repeat(np.array(own, np.uint16), [len(sets[i]) for i in own])
-        bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        order = np.argsort(bucket.astype(np.uint16 if buckets <= 1 << 16 else np.uint32), kind="stable")
-        keys, docs = hashes.astype(np.uint32)[order], docs[order]
-        ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
-        about = np.array([doc_ids, [len(s) for s in sets], same], np.int64).tobytes()
+        sets.clear()  # from here on, each large array goes as soon as the next one is made
+        bucket = hashes >> np.uint64(32)
+        bucket *= np.uint64(buckets)
+        bucket >>= np.uint64(32)
+        bucket = bucket.astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
+        ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+        hashes = hashes.astype(np.uint32)
+        order = np.argsort(bucket, kind="stable")
+        del bucket
+        keys, docs = hashes[order], docs[order]
+        del hashes, order
         rows = [(batch % buckets, None, None, about)]
         for b in np.flatnonzero(np.diff(ends, prepend=0)).tolist():
             part = slice(ends[b - 1] if b else 0, ends[b])
@@ -327,7 +336,8 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     sets = back.groupBy("batch").applyInPandas(
         _candidates(percent), "doc_id long, n_shingles long, same_as long, keys binary, rare array<long>"
     )
-    sets = stage.keep(sets, "sets")
+    with small_batches(docs.sparkSession):
+        sets = stage.keep(sets, "sets")
 
     # documents whose whole set came back may have copies in other batches: one of them is searched
     named = sets.filter(F.col("keys").isNotNull() & (F.col("doc_id") != NO_ID))

@@ -35,6 +35,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionflow.session import small_batches
+
 #: Ids after which a block ends; a longer document makes a longer block.
 BLOCK_IDS = 1 << 16
 #: Characters of text per file.
@@ -309,14 +311,15 @@ def write_token_files(
         end = struct.pack(_END, len(offsets), TaskContext.get().partitionId(), b"TKE1")
         yield row(np.array(offsets, "<u8").tobytes() + end)
 
-    (
+    encoded = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange(max(1, -(-chars // FILE_CHARS)), F.col("doc_id").asc_nulls_first())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
         .mapInArrow(blocks, "block binary")
         .select(F.col("block").cast("string"))  # the same bytes; the text writer takes no other type
-        .write.text(path)
     )
+    with small_batches(docs.sparkSession):
+        encoded.write.text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -2,9 +2,12 @@ from __future__ import annotations
 
 import random
 import time
+import tracemalloc
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sessionflow.llm import jaccard_join
@@ -101,3 +104,39 @@ def test_many_near_copies_are_gathered_without_comparing_all_pairs():
     while (least := np.where(linked, true, n).min(axis=1).clip(max=true)).tolist() != true.tolist():
         true = least
     assert len(set(zip(found.tolist(), true.tolist()))) == len(set(found.tolist())) == len(set(true.tolist()))
+
+
+def test_packing_shingles_takes_little_memory(monkeypatch):
+    context = SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0))
+    monkeypatch.setattr(jaccard_join, "TaskContext", context)
+    docs, words = 50, 20_000
+    made_up = [" ".join(map(str, range(i * words, (i + 1) * words))) for i in range(docs)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(docs)), "text": made_up})
+    send = jaccard_join._send_shingles(5, 8)
+    next(send(iter([batch.slice(0, 1)])))  # makes the tables that stay
+    tracemalloc.start()
+    for _ in send(iter([batch])):
+        peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * docs * words
+
+
+def test_long_texts_reach_workers_in_small_batches(spark, tmp_path, monkeypatch):
+    made = jaccard_join._send_shingles
+
+    def noting(words, buckets):
+        def send(batches):
+            def noted():
+                for batch in batches:
+                    (tmp_path / f"{batch.column('doc_id')[0]}").write_text(str(batch.nbytes))
+                    yield batch
+
+            return made(words, buckets)(noted())
+
+        return send
+
+    monkeypatch.setattr(jaccard_join, "_send_shingles", noting)
+    docs = spark.range(0, 16, 1, 1).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), 150000) as text")
+    assert link_documents(docs).count() == 16
+    sizes = [int(p.read_text()) for p in tmp_path.iterdir()]
+    assert len(sizes) > 1 and max(sizes) < 8_000_000
